@@ -300,3 +300,23 @@ def mrr_by_acquisition_channel(spark: SparkSession, feeds_dir: str, settings: Se
     """Month-end active customers and MRR by first-touch channel group and source."""
     build = Build(spark, feeds_dir, settings)
     return marketing.mrr_by_acquisition_channel(build.customer_days, build.attribution, build.as_of)
+
+
+FIRST_TOUCH_SQL = with_ctes(
+    STAGING_CTES,
+    ATTRIBUTION_CTES,
+    final="""
+SELECT user_id AS customer_id, event_timestamp AS first_touch_ts, event_date AS first_touch_date,
+  utm_source AS first_touch_source, utm_medium AS first_touch_medium, utm_campaign AS first_touch_campaign,
+  is_paid AS first_touch_is_paid, CASE WHEN is_paid THEN 'paid' ELSE 'organic' END AS first_touch_channel_group
+FROM first_touch""",
+)
+
+DAILY_SPEND_SQL = with_ctes(
+    STAGING_CTES,
+    final="""
+SELECT s.spend_date, CAST(sum(s.cost) AS DECIMAL(38, 9)) AS total_spend,
+  CAST(sum(CASE WHEN c.is_paid THEN s.cost ELSE 0 END) AS DECIMAL(38, 9)) AS paid_spend
+FROM stg_marketing_spend s JOIN campaign_flags c ON c.campaign = s.campaign
+GROUP BY s.spend_date""",
+)

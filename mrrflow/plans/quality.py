@@ -225,3 +225,34 @@ def _declared_accepted_columns(spark: SparkSession) -> DataFrame:
 def data_quality_suite(spark: SparkSession, feeds_dir: str, settings: Settings = REPORTING_CLOSE) -> DataFrame:
     """Every declared check over staged and built relations, with pass, warn or error."""
     return quality_suite(Build(spark, feeds_dir, settings))
+
+
+def staging_checks(stored: dict[str, DataFrame]) -> DataFrame:
+    """The declared not-null, unique and accepted-value checks of the staged relations."""
+    subs, tx = stored["stg_subscriptions"], stored["stg_transactions"]
+    spend, events = stored["stg_marketing_spend"], stored["stg_web_events"]
+    nn = _stack(
+        [
+            quality.null_counts(subs, "stg_subscriptions", ["subscription_id", "customer_id", "status", "updated_at"]),
+            quality.null_counts(tx, "stg_transactions", ["transaction_id", "customer_id"]),
+            quality.null_counts(spend, "stg_marketing_spend", ["spend_date", "campaign", "cost"]),
+            quality.null_counts(events, "stg_web_events", ["user_id", "event_name"]),
+        ]
+    ).select(F.lit("not_null").alias("check"), "relation", "column_name", F.col("null_rows").alias("failing"))
+    uk = quality.repeated_values(tx, "stg_transactions", "transaction_id").select(
+        F.lit("unique").alias("check"), "relation", "column_name", F.col("repeated_values").alias("failing")
+    )
+    uc = quality.repeated_combinations(spend, "stg_marketing_spend", ["spend_date", "campaign"]).select(
+        F.lit("unique_combination").alias("check"), "relation", F.lit("spend_date, campaign").alias("column_name"),
+        F.col("repeated_keys").alias("failing"),
+    )
+    av = _stack(
+        [
+            quality.rejected_values(subs, "stg_subscriptions", "status", STATUSES),
+            quality.rejected_values(tx, "stg_transactions", "type", ("purchase",)),
+            quality.rejected_values(events, "stg_web_events", "event_name", STAGED_EVENT_NAMES),
+        ]
+    ).groupBy("relation", "column_name").agg(F.sum("rows").cast("long").alias("failing"))
+    av = av.select(F.lit("accepted_values").alias("check"), "relation", "column_name", "failing")
+    out = _stack([nn, uk, uc, av])
+    return out.withColumn("status", F.when(F.col("failing") == 0, "pass").otherwise("error"))

@@ -26,11 +26,12 @@ def write_partitioned(
 ) -> DataFrame:
     """Replace ``path`` with one folder per ``partition_by`` value.
 
-    Rows are shuffled by the partition column so each day is written by few
-    tasks, and sorted within files by ``cluster_by`` so readers of one customer
-    skip most row groups.
+    Rows are rebalanced by the partition column so each day is written by few
+    tasks (adaptive execution splits a day that is too large for one task and
+    merges small ones), and sorted within files by ``cluster_by`` so readers of
+    one customer skip most row groups.
     """
-    out = df.repartition(partition_by).sortWithinPartitions(partition_by, *cluster_by)
+    out = df.hint("rebalance", partition_by).sortWithinPartitions(partition_by, *cluster_by)
     out.write.mode("overwrite").partitionBy(partition_by).parquet(path)
     return df.sparkSession.read.parquet(path)
 
@@ -115,7 +116,7 @@ def replace_partitions(df: DataFrame, path: str, partition_by: str = "date", clu
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
         (
-            df.repartition(partition_by)
+            df.hint("rebalance", partition_by)
             .sortWithinPartitions(partition_by, *cluster_by)
             .write.mode("overwrite")
             .partitionBy(partition_by)
