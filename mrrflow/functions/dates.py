@@ -39,6 +39,11 @@ def utc_instant(value: dt.datetime) -> Column:
     return F.timestamp_micros(F.lit(micros))
 
 
+def date_spine(spark, start: dt.date, end: dt.date, name: str = "date"):
+    """One row per day from ``start`` to ``end`` inclusive (a calendar-sized table)."""
+    return spark.range(1).select(F.explode(F.sequence(F.lit(start), F.lit(end))).alias(name))
+
+
 def month_start(d: Column) -> Column:
     return F.trunc(d, "month")
 

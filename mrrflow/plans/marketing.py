@@ -320,3 +320,94 @@ SELECT s.spend_date, CAST(sum(s.cost) AS DECIMAL(38, 9)) AS total_spend,
 FROM stg_marketing_spend s JOIN campaign_flags c ON c.campaign = s.campaign
 GROUP BY s.spend_date""",
 )
+
+
+def _state_sql_parts():
+    from mrrflow.plans.reference_sql import STATE_CTES
+
+    return STATE_CTES
+
+
+UNMATCHED_SPEND_DAYS_SQL = with_ctes(
+    STAGING_CTES,
+    _state_sql_parts(),
+    final="""
+SELECT spend_date, CAST(sum(cost) AS DECIMAL(38, 9)) AS total_spend, count(DISTINCT campaign) AS campaigns
+FROM stg_marketing_spend
+WHERE spend_date NOT IN (SELECT DISTINCT date FROM customer_day_state)
+GROUP BY spend_date""",
+)
+
+REVENUE_BY_FIRST_TOUCH_COHORT_SQL = with_ctes(
+    STAGING_CTES,
+    ATTRIBUTION_CTES,
+    """
+users AS (
+  SELECT customer_id, date_trunc('month', first_touch_date)::DATE AS cohort_month
+  FROM user_attribution WHERE customer_id IS NOT NULL
+),
+grid AS (
+  SELECT cohort_month, cohort_users, CAST(k AS INTEGER) AS months_since FROM (
+    SELECT cohort_month, cohort_users,
+      unnest(generate_series(0, date_diff('month', cohort_month, DATE '2026-06-01'))) AS k
+    FROM (SELECT cohort_month, count(*) AS cohort_users FROM users GROUP BY 1))
+),
+rev AS (
+  SELECT u.cohort_month,
+    greatest(0, date_diff('month', u.cohort_month, date_trunc('month', t.transaction_date)::DATE)) AS months_since,
+    sum(t.amount) AS revenue
+  FROM stg_transactions t JOIN users u ON u.customer_id = t.customer_id
+  GROUP BY 1, 2
+),
+filled AS (
+  SELECT g.cohort_month, g.months_since, g.cohort_users, CAST(coalesce(r.revenue, 0) AS DECIMAL(38, 9)) AS revenue
+  FROM grid g LEFT JOIN rev r ON r.cohort_month = g.cohort_month AND r.months_since = g.months_since
+)""",
+    final="""
+SELECT cohort_month, months_since, cohort_users, revenue,
+  CAST(sum(revenue) OVER (PARTITION BY cohort_month ORDER BY months_since
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(38, 9)) AS cumulative_revenue
+FROM filled""",
+)
+
+MRR_BY_ACQUISITION_CHANNEL_SQL = with_ctes(
+    STAGING_CTES,
+    _state_sql_parts(),
+    ATTRIBUTION_CTES,
+    final="""
+SELECT s.date AS month_end, coalesce(a.first_touch_channel_group, 'unknown') AS first_touch_channel_group,
+  a.first_touch_source, count(*) AS active_customers, CAST(sum(s.mrr) AS DECIMAL(38, 9)) AS mrr,
+  CAST(sum(s.mrr) AS DOUBLE) / count(*) AS arpa
+FROM customer_day_state s
+LEFT JOIN user_attribution a ON a.customer_id = s.customer_id
+WHERE s.customer_id IS NOT NULL AND s.is_active AND (s.date = last_day(s.date) OR s.date = DATE '2026-06-30')
+GROUP BY 1, 2, 3""",
+)
+
+
+def _lookback_sql(days: int) -> str:
+    return f"""
+SELECT {days} AS lookback_days,
+  (SELECT count(*) FROM first_purchase WHERE customer_id IS NOT NULL AND purchase_ts IS NOT NULL) AS buyers,
+  count(*) AS attributed, count(*) FILTER (WHERE is_paid) AS paid_attributed,
+  count(*) FILTER (WHERE is_same_day = 1) AS same_day
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY is_same_day DESC, is_paid DESC,
+    event_timestamp DESC, coalesce(utm_campaign, '') DESC, utm_source DESC NULLS LAST, utm_medium DESC NULLS LAST) AS rn
+  FROM (
+    SELECT fp.customer_id, h.*,
+      CASE WHEN h.event_date = CAST(fp.purchase_ts AT TIME ZONE 'UTC' AS DATE) THEN 1 ELSE 0 END AS is_same_day
+    FROM first_purchase fp JOIN hits h ON h.user_id = fp.customer_id
+     AND h.event_timestamp >= fp.purchase_ts - INTERVAL {days * 24} HOUR AND h.event_timestamp <= fp.purchase_ts))
+WHERE rn = 1"""
+
+
+ATTRIBUTION_LOOKBACK_SENSITIVITY_SQL = with_ctes(
+    STAGING_CTES,
+    ATTRIBUTION_CTES,
+    final="\nUNION ALL\n".join(
+        f"SELECT CAST(lookback_days AS INTEGER) AS lookback_days, buyers, attributed, paid_attributed, same_day "
+        f"FROM ({_lookback_sql(d)})"
+        for d in (7, 14, 30, 60)
+    ),
+)

@@ -256,3 +256,76 @@ def staging_checks(stored: dict[str, DataFrame]) -> DataFrame:
     av = av.select(F.lit("accepted_values").alias("check"), "relation", "column_name", "failing")
     out = _stack([nn, uk, uc, av])
     return out.withColumn("status", F.when(F.col("failing") == 0, "pass").otherwise("error"))
+
+
+def _nulls(relation: str, table: str, columns: list[str], warn: tuple[str, ...] = ()) -> str:
+    return "\nUNION ALL\n".join(
+        f"SELECT '{relation}' AS relation, '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS null_rows, "
+        f"'{'warn' if c in warn else 'error'}' AS severity FROM {table}"
+        for c in columns
+    )
+
+
+def _reference_ctes():
+    from mrrflow.plans.reference_sql import ATTRIBUTION_CTES, KPI_CTES, LIFECYCLE_CTES
+
+    return (STAGING_CTES, STATE_CTES, LIFECYCLE_CTES, ATTRIBUTION_CTES, KPI_CTES)
+
+
+CHECK_NOT_NULL_COLUMNS_SQL = with_ctes(
+    *_reference_ctes(),
+    final="\nUNION ALL\n".join(
+        [
+            _nulls("stg_subscriptions", "stg_subscriptions", ["subscription_id", "customer_id", "status", "updated_at"]),
+            _nulls("stg_transactions", "stg_transactions", ["transaction_id", "customer_id"]),
+            _nulls("stg_marketing_spend", "stg_marketing_spend", ["spend_date", "campaign", "cost"]),
+            _nulls("stg_web_events", "stg_web_events", ["user_id", "event_name"]),
+            _nulls("customer_day_state", "customer_day_state", ["customer_id", "date", "status"]),
+            _nulls("subscription_lifecycle", "subscription_lifecycle", ["customer_id", "date"]),
+            _nulls("user_attribution", "user_attribution", ["customer_id"]),
+            _nulls(
+                "daily_subscription_kpis",
+                "daily_subscription_kpis",
+                ["date", "daily_active_subscriptions", "trial_to_paid_conversion_rate"],
+                ("trial_to_paid_conversion_rate",),
+            ),
+        ]
+    ),
+)
+
+
+def _repeated(relation: str, table: str, column: str) -> str:
+    return (
+        f"SELECT '{relation}' AS relation, '{column}' AS column_name, count(*) AS repeated_values FROM "
+        f"(SELECT {column} FROM {table} WHERE {column} IS NOT NULL GROUP BY 1 HAVING count(*) > 1)"
+    )
+
+
+CHECK_UNIQUE_KEYS_SQL = with_ctes(
+    *_reference_ctes(),
+    final="\nUNION ALL\n".join(
+        [
+            _repeated("stg_transactions", "stg_transactions", "transaction_id"),
+            _repeated("user_attribution", "user_attribution", "customer_id"),
+            _repeated("daily_subscription_kpis", "daily_subscription_kpis", "date"),
+        ]
+    ),
+)
+
+CHECK_UNIQUE_COMBINATIONS_SQL = with_ctes(
+    STAGING_CTES,
+    STATE_CTES,
+    final="""
+SELECT 'stg_marketing_spend' AS relation, count(*) FILTER (WHERE n > 1) AS repeated_keys, count(*) AS keys
+FROM (SELECT spend_date, campaign, count(*) AS n FROM stg_marketing_spend GROUP BY 1, 2)
+UNION ALL
+SELECT 'customer_day_state', count(*) FILTER (WHERE n > 1), count(*)
+FROM (SELECT customer_id, date, count(*) AS n FROM customer_day_state GROUP BY 1, 2)""",
+)
+
+DUPLICATE_CUSTOMER_DAY_SQL = with_ctes(
+    STAGING_CTES,
+    STATE_CTES,
+    final="""
+SELECT customer_id, date, count(*) AS records FROM customer_day_state GROUP BY 1, 2 HAVING count(*) > 1""",
+)

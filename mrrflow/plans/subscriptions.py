@@ -229,3 +229,180 @@ def transaction_mrr_reconciliation(
     """Monthly purchase payments against month-end active MRR."""
     build = Build(spark, feeds_dir, settings)
     return reports.month_end_mrr_reconciliation(build.stg_transactions, build.customer_days, build.as_of)
+
+
+COHORTS_CTE = """
+cohorts AS (
+  SELECT customer_id, date_trunc('month', min(date))::DATE AS cohort_month
+  FROM customer_day_state WHERE customer_id IS NOT NULL GROUP BY customer_id
+)"""
+
+MONTHLY_MRR_RETENTION_SQL = with_ctes(
+    STAGING_CTES,
+    STATE_CTES,
+    COHORTS_CTE,
+    f"""
+grid AS (
+  SELECT cohort_month, CAST(k AS INTEGER) AS months_since FROM (
+    SELECT cohort_month,
+      unnest(generate_series(0, date_diff('month', cohort_month, date_trunc('month', {AS_OF})::DATE))) AS k
+    FROM (SELECT DISTINCT cohort_month FROM cohorts))
+),
+m AS (
+  SELECT c.cohort_month, date_diff('month', c.cohort_month, date_trunc('month', s.date)::DATE) AS months_since,
+         sum(s.mrr) AS mrr
+  FROM customer_day_state s JOIN cohorts c ON c.customer_id = s.customer_id
+  WHERE s.is_active AND (s.date = last_day(s.date) OR s.date = {AS_OF})
+  GROUP BY 1, 2
+),
+filled AS (
+  SELECT g.cohort_month, g.months_since, CAST(coalesce(m.mrr, 0) AS DECIMAL(38, 9)) AS mrr
+  FROM grid g LEFT JOIN m ON m.cohort_month = g.cohort_month AND m.months_since = g.months_since
+)""",
+    final="""
+SELECT cohort_month, months_since, mrr,
+  CAST(mrr AS DOUBLE) / nullif(CAST(first_value(mrr) OVER (PARTITION BY cohort_month ORDER BY months_since) AS DOUBLE), 0)
+    AS net_retention
+FROM filled""",
+)
+
+CUSTOMER_LIFETIME_SUMMARY_SQL = with_ctes(
+    STAGING_CTES,
+    STATE_CTES,
+    LIFECYCLE_CTES,
+    final="""
+SELECT l.customer_id, l.first_date, l.last_date, l.covered_days, l.active_days, l.churns, l.reactivations,
+  l.current_status, l.current_mrr, coalesce(p.purchases, 0) AS purchases,
+  CAST(coalesce(p.amount, 0) AS DECIMAL(38, 9)) AS purchase_amount
+FROM (
+  SELECT customer_id, min(date) AS first_date, max(date) AS last_date, count(*) AS covered_days,
+    count(*) FILTER (WHERE is_active) AS active_days, CAST(sum(churn_flag) AS BIGINT) AS churns,
+    CAST(sum(reactivation_flag) AS BIGINT) AS reactivations,
+    arg_max_null(status, date) AS current_status, arg_max_null(mrr, date) AS current_mrr
+  FROM subscription_lifecycle GROUP BY customer_id) l
+LEFT JOIN (
+  SELECT customer_id, count(*) AS purchases, sum(amount) AS amount
+  FROM stg_transactions WHERE customer_id IS NOT NULL GROUP BY customer_id) p
+  ON p.customer_id = l.customer_id""",
+)
+
+CUSTOMER_STATUS_SPELLS_SQL = with_ctes(
+    STAGING_CTES,
+    STATE_CTES,
+    """
+spell_rows AS (
+  SELECT *, sum(CASE WHEN status <> coalesce(prev_status, status) THEN 1 ELSE 0 END)
+    OVER (PARTITION BY customer_id ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS spell_number
+  FROM (SELECT customer_id, date, status, mrr,
+          lag(status) OVER (PARTITION BY customer_id ORDER BY date) AS prev_status
+        FROM customer_day_state)
+)""",
+    final="""
+SELECT customer_id, CAST(spell_number AS BIGINT) AS spell_number, arg_min_null(status, date) AS status,
+  min(date) AS start_date, max(date) AS end_date, count(*) AS rows, min(mrr) AS mrr_min, max(mrr) AS mrr_max
+FROM spell_rows GROUP BY customer_id, spell_number""",
+)
+
+COVERAGE_GAPS_SQL = with_ctes(
+    STAGING_CTES,
+    STATE_CTES,
+    final="""
+SELECT customer_id, last_covered_date, next_covered_date,
+  CAST(date_diff('day', last_covered_date, next_covered_date) - 1 AS INTEGER) AS gap_days,
+  last_status, next_status, date_diff('day', last_covered_date, next_covered_date) > 60 AS beyond_reactivation_window
+FROM (SELECT customer_id, date AS next_covered_date, status AS next_status,
+        lag(date) OVER (PARTITION BY customer_id ORDER BY date) AS last_covered_date,
+        lag(status) OVER (PARTITION BY customer_id ORDER BY date) AS last_status
+      FROM customer_day_state)
+WHERE date_diff('day', last_covered_date, next_covered_date) > 1""",
+)
+
+LATE_UPDATE_PROFILE_SQL = with_ctes(
+    STAGING_CTES,
+    final="""
+SELECT date_trunc('month', current_term_start_date)::DATE AS term_month, count(*) AS versions,
+  count(*) FILTER (WHERE lateness > 1) AS late_over_1d, count(*) FILTER (WHERE lateness > 60) AS late_over_60d,
+  CAST(max(lateness) AS INTEGER) AS max_lateness_days, count(*) FILTER (WHERE lateness < 0) AS written_before_start
+FROM (SELECT current_term_start_date, date_diff('day', current_term_start_date, updated_date) AS lateness
+      FROM stg_subscriptions WHERE current_term_start_date IS NOT NULL)
+GROUP BY 1""",
+)
+
+STATUS_TRANSITION_MATRIX_SQL = with_ctes(
+    STAGING_CTES,
+    STATE_CTES,
+    LIFECYCLE_CTES,
+    final="""
+SELECT from_status, to_status, transitions,
+  transitions::DOUBLE / sum(transitions) OVER (PARTITION BY from_status) AS share
+FROM (SELECT prev_status AS from_status, status AS to_status, count(*) AS transitions
+      FROM subscription_lifecycle WHERE prev_status IS NOT NULL GROUP BY 1, 2)""",
+)
+
+PLAN_CHANGE_MATRIX_SQL = with_ctes(
+    STAGING_CTES,
+    STATE_CTES,
+    final="""
+SELECT from_plan_id, plan_id AS to_plan_id, count(*) AS changes, count(DISTINCT customer_id) AS customers,
+  CAST(sum(mrr - prev_mrr) AS DECIMAL(38, 9)) AS mrr_delta
+FROM (SELECT customer_id, plan_id, mrr, lag(plan_id) OVER w AS from_plan_id, lag(mrr) OVER w AS prev_mrr
+      FROM customer_day_state WINDOW w AS (PARTITION BY customer_id ORDER BY date))
+WHERE from_plan_id IS NOT NULL AND plan_id IS NOT NULL AND plan_id <> from_plan_id
+GROUP BY 1, 2""",
+)
+
+TRIAL_COHORT_CONVERSION_SQL = with_ctes(
+    STAGING_CTES,
+    STATE_CTES,
+    LIFECYCLE_CTES,
+    final="""
+SELECT trial_month, count(*) AS trial_starts, count(*) FILTER (WHERE converted) AS converted,
+  (count(*) FILTER (WHERE converted))::DOUBLE / count(*) AS conversion_rate
+FROM (
+  SELECT date_trunc('month', s.date)::DATE AS trial_month,
+    EXISTS (SELECT 1 FROM subscription_lifecycle c
+            WHERE c.customer_id = s.customer_id AND c.prev_status = 'trialing' AND c.status = 'active'
+              AND c.date > s.date AND date_diff('day', s.date, c.date) <= 30) AS converted
+  FROM subscription_lifecycle s
+  WHERE s.customer_id IS NOT NULL AND s.status = 'trialing'
+    AND (s.prev_status IS NULL OR s.prev_status <> 'trialing'))
+GROUP BY 1""",
+)
+
+COMPETING_TERMS_REPORT_SQL = with_ctes(
+    STAGING_CTES,
+    STATE_CTES,
+    final="""
+SELECT e.customer_id, e.date, e.covering_versions, e.covering_subscriptions,
+  s.subscription_id AS winning_subscription_id, s.status AS winning_status
+FROM (SELECT customer_id, date, count(*) AS covering_versions, count(DISTINCT subscription_id) AS covering_subscriptions
+      FROM state_expanded GROUP BY customer_id, date HAVING count(*) >= 2) e
+JOIN customer_day_state s ON s.customer_id IS NOT DISTINCT FROM e.customer_id AND s.date = e.date""",
+)
+
+TRANSACTION_MRR_RECONCILIATION_SQL = with_ctes(
+    STAGING_CTES,
+    STATE_CTES,
+    f"""
+pay AS (
+  SELECT date_trunc('month', transaction_date)::DATE AS month, count(*) AS purchase_count, sum(amount) AS amount
+  FROM stg_transactions GROUP BY 1
+),
+mrr AS (
+  SELECT date_trunc('month', date)::DATE AS month, sum(mrr) AS active_mrr
+  FROM customer_day_state WHERE is_active AND (date = last_day(date) OR date = {AS_OF}) GROUP BY 1
+),
+months AS (
+  SELECT CAST(first_month + to_months(CAST(k AS INTEGER)) AS DATE) AS month FROM (
+    SELECT first_month,
+      unnest(generate_series(0, date_diff('month', first_month, date_trunc('month', {AS_OF})::DATE))) AS k
+    FROM (SELECT least((SELECT min(month) FROM pay),
+                       (SELECT date_trunc('month', min(date))::DATE FROM customer_day_state)) AS first_month))
+)""",
+    final="""
+SELECT m.month, coalesce(p.purchase_count, 0) AS purchase_count,
+  CAST(coalesce(p.amount, 0) AS DECIMAL(38, 9)) AS purchase_amount,
+  CAST(coalesce(r.active_mrr, 0) AS DECIMAL(38, 9)) AS active_mrr_month_end,
+  CAST(coalesce(p.amount, 0) - coalesce(r.active_mrr, 0) AS DECIMAL(38, 9)) AS difference
+FROM months m LEFT JOIN pay p ON p.month = m.month LEFT JOIN mrr r ON r.month = m.month""",
+)

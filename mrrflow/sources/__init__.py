@@ -3,6 +3,7 @@
 from mrrflow.sources.feeds import FEED_SCHEMAS, Feeds, read_feed, read_seed
 from mrrflow.sources.tables import (
     publish_table,
+    publish_view,
     read_table,
     replace_partitions,
     sync_columns,
@@ -13,6 +14,7 @@ __all__ = [
     "FEED_SCHEMAS",
     "Feeds",
     "publish_table",
+    "publish_view",
     "read_feed",
     "read_seed",
     "read_table",

@@ -100,10 +100,12 @@ def read_feed(spark: SparkSession, name: str, location: str | None = None) -> Da
 
 
 def read_seed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """A small headed CSV as a typed table (a UTF-8 byte-order mark is tolerated)."""
-    df = spark.read.csv(path, header=True, schema=schema, encoding="UTF-8", enforceSchema=True)
-    first = schema.fields[0].name
-    return df.withColumnRenamed(first, first)
+    """A small headed CSV as a typed table.
+
+    The header line is skipped and columns are typed by position from
+    ``schema``, so a UTF-8 byte-order mark before the header does no harm.
+    """
+    return spark.read.csv(path, header=True, schema=schema, encoding="UTF-8", enforceSchema=True)
 
 
 @dataclass(frozen=True)

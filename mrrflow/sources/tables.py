@@ -15,6 +15,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+def publish_view(df: DataFrame, name: str) -> DataFrame:
+    """Expose a relation to SQL by name without storing it."""
+    df.createOrReplaceTempView(name)
+    return df
+
+
 def publish_table(df: DataFrame, path: str) -> DataFrame:
     """Replace the table at ``path`` in full and return it read back."""
     df.write.mode("overwrite").parquet(path)
@@ -94,6 +100,25 @@ def read_json(spark: SparkSession, path: str):
     return None if text is None else json.loads(text)
 
 
+def partition_values(spark: SparkSession, path: str, column: str) -> list[str] | None:
+    """Values of a partition column read from folder names (``column=value``), without scanning files.
+
+    Returns None when the path does not exist or is not partitioned by ``column``.
+    """
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return None
+    prefix = f"{column}="
+    values = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(prefix):
+            values.append(name[len(prefix):])
+    return values or None
+
+
 def sync_columns(target: DataFrame, schema: T.StructType) -> DataFrame:
     """Align ``target`` to ``schema``: new columns as NULL, removed ones dropped, types adopted."""
     present = {f.name: f for f in target.schema.fields}

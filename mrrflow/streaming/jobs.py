@@ -21,7 +21,7 @@ from mrrflow.operators.staging import EVENT_KEY
 from mrrflow.session import new_workspace
 from mrrflow.settings import REPORTING_CLOSE, Settings
 from mrrflow.sources.tables import replace_partitions, table_exists
-from mrrflow.streaming.sinks import append_partitioned, materialize, new_rows, write_batch_folder
+from mrrflow.streaming.sinks import append_partitioned, materialize, new_rows
 from mrrflow.streaming.sources import read_feed_stream, run_to_end
 
 USER_BUCKETS = 256

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mrrflow.sources.tables import replace_partitions, table_exists
+from mrrflow.sources.tables import table_exists
 
 
 def new_rows(batch: DataFrame, target: str, keys: Sequence[str], partition_col: str | None = None) -> DataFrame:
@@ -31,16 +31,6 @@ def append_partitioned(df: DataFrame, target: str, partition_col: str) -> None:
     df.write.mode("append").partitionBy(partition_col).parquet(target)
 
 
-def write_batch_folder(df: DataFrame, folder: str, batch_id: int) -> None:
-    """Store one micro-batch under its own id; a replayed batch rewrites the same folder."""
-    df.write.mode("overwrite").parquet(f"{folder}/batch={batch_id}")
-
-
-def replace_touched(df: DataFrame, target: str, partition_col: str, cluster_by: Sequence[str] = ()) -> None:
-    """Swap in the given partitions of ``target`` (``df`` must not read ``target``)."""
-    replace_partitions(df, target, partition_col, cluster_by)
-
-
 def materialize(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` to ``path`` and read it back, so later writes may replace what it read."""
     df.write.mode("overwrite").parquet(path)
