@@ -144,3 +144,13 @@ def test_date_feed_is_read_as_midnight_utc(spark):
     df = spark.createDataFrame([(dt.date(2024, 1, 1),)], "date date")
     r = quality.grade_freshness(quality.newest_record(df, "spend", "date", 36, 72), dt.datetime(2024, 1, 2, 12)).first()
     assert r.age_hours == 36.0 and r.status == "pass"
+
+
+def test_refresh_equals_full_build_when_changes_fall_inside_the_lookback(spark, tmp_path):
+    target = _stored_state(spark, tmp_path, SUBSCRIPTION_ROWS, d(1, 10))
+    inside = ("s6", "B", "team", "active", ts(1, 9), ts(1, 11), 149, ts(1, 11))
+    staged = staging.stage_subscriptions(subscriptions_df(spark, SUBSCRIPTION_ROWS + [inside]))
+    incremental.refresh_customer_days(spark, target, staged, d(1, 11), lookback_days=2)
+    refreshed = spark.read.parquet(target).select(*state.STATE_COLUMNS)
+    full = state.customer_days(staged, d(1, 11))
+    assert refreshed.exceptAll(full).count() == 0 and full.exceptAll(refreshed).count() == 0
