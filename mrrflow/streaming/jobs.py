@@ -19,6 +19,7 @@ from mrrflow.operators import attribution as attr
 from mrrflow.operators import kpis, marketing, quality, staging, state
 from mrrflow.operators.staging import EVENT_KEY
 from mrrflow.session import new_workspace
+from mrrflow.sources.feeds import FEED_SCHEMAS
 from mrrflow.settings import REPORTING_CLOSE, Settings
 from mrrflow.sources.tables import replace_partitions, table_exists
 from mrrflow.streaming.sinks import append_partitioned, materialize, new_rows
@@ -232,19 +233,23 @@ def maintain_customer_days(
 ) -> str:
     """Keep end-of-day state in ``root/customer_day_state`` (bucketed by customer) from version arrivals.
 
-    Every version seen is kept in ``root/versions``.  A batch rebuilds the
-    customers of the buckets it touches from all their versions, since a late
-    version can change any past day of its customer.
+    Each batch's staged versions are kept in ``root/versions`` (one folder per
+    batch id, so a replayed batch rewrites its own folder).  A batch rebuilds
+    the customers of the buckets it touches from all their versions seen so
+    far, since a late version can change any past day of its customer; staging
+    the union again resolves a version seen in several batches to its latest
+    ``updated_at``.
     """
     versions_path = f"{root}/versions"
     target = f"{root}/customer_day_state"
+    raw_columns = [f.name for f in FEED_SCHEMAS["raw_subscriptions"].fields]
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        keyed = batch.withColumn("bucket", user_bucket(F.col("customer_id")))
-        keyed.write.mode("overwrite").partitionBy("bucket").parquet(f"{versions_path}/batch={batch_id}")
-        buckets = keyed.select("bucket").distinct()
+        staged_batch = staging.stage_subscriptions(batch, tz).withColumn("bucket", user_bucket(F.col("customer_id")))
+        staged_batch.write.mode("overwrite").partitionBy("bucket").parquet(f"{versions_path}/batch={batch_id}")
+        buckets = staged_batch.select("bucket").distinct()
         seen = spark.read.parquet(versions_path).join(F.broadcast(buckets), "bucket", "left_semi")
-        staged = staging.stage_subscriptions(seen.drop("batch", "bucket"), tz)
+        staged = staging.stage_subscriptions(seen.select(*raw_columns), tz)
         days = state.customer_days(staged, as_of).withColumn("bucket", user_bucket(F.col("customer_id")))
         replace_partitions(days, target, "bucket", ["customer_id", "date"])
 
