@@ -17,6 +17,13 @@ def local_date(ts: Column, tz: str = "UTC") -> Column:
     return F.to_date(F.convert_timezone(F.lit(tz), F.timestamp_micros(F.unix_micros(ts)).cast("timestamp_ntz")))
 
 
+def localize_dates(df, columns, tz: str = "UTC", suffix: str = "_date"):
+    """Add ``<column><suffix>``, the calendar day in ``tz``, for each instant column."""
+    for c in columns:
+        df = df.withColumn(f"{c}{suffix}", local_date(F.col(c), tz))
+    return df
+
+
 def utc_day_number(ts: Column) -> Column:
     """Days since 1970-01-01 of an instant's UTC day, as a long."""
     return F.floor(F.unix_micros(ts) / F.lit(DAY_MICROS))

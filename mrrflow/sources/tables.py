@@ -149,3 +149,38 @@ def replace_partitions(df: DataFrame, path: str, partition_by: str = "date", clu
         )
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+
+
+def merge_on_keys(target_rows: DataFrame, updates: DataFrame, keys: Sequence[str], partition_by: str) -> DataFrame:
+    """The new content of the partitions ``updates`` touches: every update, plus each target row
+    of those partitions whose key no update carries (NULL keys equal)."""
+    touched = updates.select(partition_by).distinct()
+    # One row per touched partition value: a table as small as the partition list.
+    prior = target_rows.join(F.broadcast(touched), partition_by, "left_semi")
+    kept = prior.join(
+        updates.select(*keys), [prior[k].eqNullSafe(updates[k]) for k in keys], "left_anti"
+    )
+    return updates.unionByName(kept.select(*updates.columns))
+
+
+def upsert(
+    updates: DataFrame,
+    target: str,
+    keys: Sequence[str],
+    partition_by: str,
+    work_path: str,
+    cluster_by: Sequence[str] = (),
+) -> None:
+    """Replace target rows whose key matches an update, insert the other updates, delete nothing.
+
+    The merged content of the touched partitions is written to ``work_path``
+    first (the target cannot be overwritten while it is read) and then swapped
+    in with a dynamic partition overwrite.
+    """
+    spark = updates.sparkSession
+    if table_exists(spark, target):
+        merged = merge_on_keys(spark.read.parquet(target), updates, keys, partition_by)
+        merged.write.mode("overwrite").parquet(work_path)
+        replace_partitions(spark.read.parquet(work_path), target, partition_by, cluster_by)
+    else:
+        write_partitioned(updates, target, partition_by, cluster_by)

@@ -45,3 +45,18 @@ def test_customer_seed_keeps_rows_as_delivered(spark, odd_feeds):
     raw = spark.read.parquet(f"{odd_feeds}/raw_customers.parquet")
     stored = load_customer_seed(spark, odd_feeds)
     assert stored.exceptAll(raw).count() == 0 and raw.exceptAll(stored).count() == 0
+
+
+def test_upsert_replaces_matching_keys_and_keeps_the_rest(spark, tmp_path):
+    import datetime as dt
+
+    from mrrflow.sources.tables import upsert
+
+    day1, day2 = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
+    target = str(tmp_path / "t")
+    first = spark.createDataFrame([("a", day1, 1), (None, day1, 2), ("b", day2, 3)], "k string, date date, v int")
+    upsert(first, target, ["k", "date"], "date", str(tmp_path / "w1"))
+    updates = spark.createDataFrame([(None, day1, 20), ("c", day1, 30)], "k string, date date, v int")
+    upsert(updates, target, ["k", "date"], "date", str(tmp_path / "w2"))
+    got = sorted((r.k or "", r.date, r.v) for r in spark.read.parquet(target).collect())
+    assert got == [("", day1, 20), ("a", day1, 1), ("b", day2, 3), ("c", day1, 30)]
