@@ -14,7 +14,9 @@ def local_date(ts: Column, tz: str = "UTC") -> Column:
     """Calendar day of an instant in the reporting zone ``tz``."""
     if tz.upper() == "UTC":
         return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(DAY_MICROS)).cast("int"))
-    return F.to_date(F.convert_timezone(F.lit(tz), F.timestamp_micros(F.unix_micros(ts)).cast("timestamp_ntz")))
+    # The cast reads the instant's wall clock in the session zone, and the conversion moves that wall
+    # clock from the session zone to ``tz``, so the session zone cancels out.
+    return F.to_date(F.convert_timezone(None, F.lit(tz), ts.cast("timestamp_ntz")))
 
 
 def localize_dates(df, columns, tz: str = "UTC", suffix: str = "_date"):
