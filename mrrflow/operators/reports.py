@@ -56,16 +56,6 @@ def mrr_by_plan(days: DataFrame) -> DataFrame:
     )
 
 
-def month_ends(first: dt.date, last: dt.date) -> list[dt.date]:
-    """Last day of every month from ``first``'s month through ``last`` (``last`` caps the final one)."""
-    out, y, m = [], first.year, first.month
-    while (y, m) <= (last.year, last.month):
-        nxt = dt.date(y + (m == 12), m % 12 + 1, 1)
-        out.append(min(nxt - dt.timedelta(days=1), last))
-        y, m = nxt.year, nxt.month
-    return out
-
-
 def is_month_end(date_col, as_of: dt.date):
     """True on each month's last day, and on ``as_of`` for its own month."""
     return (date_col == F.last_day(date_col)) | (date_col == F.lit(as_of))

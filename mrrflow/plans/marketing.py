@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from mrrflow.operators import attribution as attr
 from mrrflow.operators import marketing, staging
 from mrrflow.plans.build import Build
-from mrrflow.plans.reference_sql import ATTRIBUTION_CTES, STAGING_CTES, with_ctes
+from mrrflow.plans.reference_sql import ATTRIBUTION_CTES, STAGING_CTES, STATE_CTES, with_ctes
 from mrrflow.session import new_workspace
 from mrrflow.settings import REPORTING_CLOSE, Settings
 from mrrflow.sources.tables import publish_table
@@ -322,15 +322,9 @@ GROUP BY s.spend_date""",
 )
 
 
-def _state_sql_parts():
-    from mrrflow.plans.reference_sql import STATE_CTES
-
-    return STATE_CTES
-
-
 UNMATCHED_SPEND_DAYS_SQL = with_ctes(
     STAGING_CTES,
-    _state_sql_parts(),
+    STATE_CTES,
     final="""
 SELECT spend_date, CAST(sum(cost) AS DECIMAL(38, 9)) AS total_spend, count(DISTINCT campaign) AS campaigns
 FROM stg_marketing_spend
@@ -372,7 +366,7 @@ FROM filled""",
 
 MRR_BY_ACQUISITION_CHANNEL_SQL = with_ctes(
     STAGING_CTES,
-    _state_sql_parts(),
+    STATE_CTES,
     ATTRIBUTION_CTES,
     final="""
 SELECT s.date AS month_end, coalesce(a.first_touch_channel_group, 'unknown') AS first_touch_channel_group,
