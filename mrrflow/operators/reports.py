@@ -354,3 +354,69 @@ def month_end_mrr_reconciliation(transactions: DataFrame, days: DataFrame, as_of
         active_mrr.alias("active_mrr_month_end"),
         (purchase_amount - active_mrr).cast("decimal(38,9)").alias("difference"),
     )
+
+
+def plan_mix(days: DataFrame) -> DataFrame:
+    """Each plan's share of the day's active customers and active MRR."""
+    per_plan = mrr_by_plan(days)
+    per_day = Window.partitionBy("date")
+    return per_plan.select(
+        "date",
+        "plan_id",
+        "active_customers",
+        "mrr",
+        ratio(F.col("active_customers"), F.sum("active_customers").over(per_day)).alias("customer_share"),
+        ratio(F.col("mrr"), F.sum("mrr").over(per_day)).alias("mrr_share"),
+    )
+
+
+def mrr_bridge_monthly(life: DataFrame, days: DataFrame, as_of: dt.date) -> DataFrame:
+    """Monthly MRR bridge: opening, the six movement classes, closing, and MRR lost to lapses.
+
+    Closing MRR sums the mrr of every state row on the month's last day
+    (``as_of`` for its own month); opening is the previous month's closing.
+    Movements sum the lifecycle deltas of the month.  Deltas only exist on
+    covered days, so a lapse between terms takes a customer's MRR out of the
+    closing figure without any movement, and a return after a lapse brings it
+    back as a delta against the pre-lapse row: ``lapsed_mrr`` is the net effect
+    of such coverage gaps, closing - opening - net movements.
+    """
+    moves = mrr_movements(life).groupBy(month_start(F.col("date")).alias("month")).agg(
+        *[
+            F.sum(c).cast("decimal(38,9)").alias(c)
+            for c in (
+                "new_mrr",
+                "reactivation_mrr",
+                "churned_mrr",
+                "expansion_mrr",
+                "contraction_mrr",
+                "other_mrr",
+                "net_mrr_change",
+            )
+        ]
+    )
+    closing = (
+        days.filter(is_month_end(F.col("date"), as_of) & (F.col("date") <= F.lit(as_of)))
+        .groupBy(month_start(F.col("date")).alias("month"))
+        .agg(F.sum(F.coalesce(F.col("mrr"), F.lit(0))).alias("closing_mrr"))
+    )
+    joined = moves.join(closing, "month", "left").withColumn(
+        "closing_mrr", F.coalesce(F.col("closing_mrr"), F.lit(0)).cast("decimal(38,9)")
+    )
+    # One row per month: the ordering window holds as many rows as the history has months.
+    by_month = Window.orderBy("month")
+    opening = F.coalesce(F.lag("closing_mrr").over(by_month), F.lit(0)).cast("decimal(38,9)")
+    out = joined.withColumn("opening_mrr", opening)
+    return out.select(
+        "month",
+        "opening_mrr",
+        "new_mrr",
+        "reactivation_mrr",
+        "churned_mrr",
+        "expansion_mrr",
+        "contraction_mrr",
+        "other_mrr",
+        "net_mrr_change",
+        "closing_mrr",
+        (F.col("closing_mrr") - F.col("opening_mrr") - F.col("net_mrr_change")).cast("decimal(38,9)").alias("lapsed_mrr"),
+    )

@@ -406,3 +406,72 @@ SELECT m.month, coalesce(p.purchase_count, 0) AS purchase_count,
   CAST(coalesce(p.amount, 0) - coalesce(r.active_mrr, 0) AS DECIMAL(38, 9)) AS difference
 FROM months m LEFT JOIN pay p ON p.month = m.month LEFT JOIN mrr r ON r.month = m.month""",
 )
+
+
+def plan_mix_daily(spark: SparkSession, feeds_dir: str, settings: Settings = REPORTING_CLOSE) -> DataFrame:
+    """Each plan's share of active customers and MRR per day."""
+    return reports.plan_mix(Build(spark, feeds_dir, settings).customer_days)
+
+
+PLAN_MIX_DAILY_SQL = with_ctes(
+    STAGING_CTES,
+    STATE_CTES,
+    final="""
+SELECT date, plan_id, active_customers, mrr,
+  active_customers::DOUBLE / nullif(sum(active_customers) OVER (PARTITION BY date), 0) AS customer_share,
+  CAST(mrr AS DOUBLE) / nullif(CAST(sum(mrr) OVER (PARTITION BY date) AS DOUBLE), 0) AS mrr_share
+FROM (SELECT date, plan_id, count(*) AS active_customers, CAST(sum(mrr) AS DECIMAL(38, 9)) AS mrr
+      FROM customer_day_state WHERE is_active GROUP BY date, plan_id)""",
+)
+
+
+def mrr_bridge_monthly(spark: SparkSession, feeds_dir: str, settings: Settings = REPORTING_CLOSE) -> DataFrame:
+    """Monthly MRR bridge from opening to closing MRR, with the MRR lost to coverage lapses."""
+    build = Build(spark, feeds_dir, settings)
+    return reports.mrr_bridge_monthly(build.lifecycle, build.customer_days, build.as_of)
+
+
+MRR_BRIDGE_MONTHLY_SQL = with_ctes(
+    STAGING_CTES,
+    STATE_CTES,
+    LIFECYCLE_CTES,
+    f"""
+moves AS (
+  SELECT date_trunc('month', date)::DATE AS month,
+    sum(CASE WHEN cls = 'new' THEN delta ELSE 0 END) AS new_mrr,
+    sum(CASE WHEN cls = 'reactivation' THEN delta ELSE 0 END) AS reactivation_mrr,
+    sum(CASE WHEN cls = 'churn' THEN delta ELSE 0 END) AS churned_mrr,
+    sum(CASE WHEN cls = 'expansion' THEN delta ELSE 0 END) AS expansion_mrr,
+    sum(CASE WHEN cls = 'contraction' THEN delta ELSE 0 END) AS contraction_mrr,
+    sum(CASE WHEN cls = 'other' THEN delta ELSE 0 END) AS other_mrr,
+    sum(delta) AS net_mrr_change
+  FROM (
+    SELECT date, coalesce(mrr, 0) - coalesce(prev_mrr, 0) AS delta,
+      CASE WHEN new_vs_returning_customer_flag = 'new_customer' THEN 'new'
+           WHEN reactivation_flag = 1 THEN 'reactivation'
+           WHEN churn_flag = 1 THEN 'churn'
+           WHEN upgrade_flag = 1 THEN 'expansion'
+           WHEN downgrade_flag = 1 THEN 'contraction'
+           ELSE 'other' END AS cls
+    FROM subscription_lifecycle)
+  GROUP BY 1
+),
+closing AS (
+  SELECT date_trunc('month', date)::DATE AS month, sum(coalesce(mrr, 0)) AS closing_mrr
+  FROM customer_day_state WHERE date = last_day(date) OR date = {AS_OF} GROUP BY 1
+),
+bridge AS (
+  SELECT m.*, CAST(coalesce(c.closing_mrr, 0) AS DECIMAL(38, 9)) AS closing_mrr
+  FROM moves m LEFT JOIN closing c ON c.month = m.month
+)""",
+    final="""
+SELECT month,
+  CAST(coalesce(lag(closing_mrr) OVER (ORDER BY month), 0) AS DECIMAL(38, 9)) AS opening_mrr,
+  CAST(new_mrr AS DECIMAL(38, 9)) AS new_mrr, CAST(reactivation_mrr AS DECIMAL(38, 9)) AS reactivation_mrr,
+  CAST(churned_mrr AS DECIMAL(38, 9)) AS churned_mrr, CAST(expansion_mrr AS DECIMAL(38, 9)) AS expansion_mrr,
+  CAST(contraction_mrr AS DECIMAL(38, 9)) AS contraction_mrr, CAST(other_mrr AS DECIMAL(38, 9)) AS other_mrr,
+  CAST(net_mrr_change AS DECIMAL(38, 9)) AS net_mrr_change, closing_mrr,
+  CAST(closing_mrr - coalesce(lag(closing_mrr) OVER (ORDER BY month), 0) - net_mrr_change AS DECIMAL(38, 9))
+    AS lapsed_mrr
+FROM bridge""",
+)
