@@ -41,3 +41,19 @@ def test_purchase_lookback_join_is_keyed_by_customer_and_day(build):
     plan = _plan(attr.purchase_touch_candidates(build.first_purchases, build.hits, 30))
     assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
     assert "_day" in plan
+
+
+def test_refresh_merge_reads_only_the_window_days(spark, build, tmp_path):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from mrrflow.sources.tables import merge_on_keys, write_partitioned
+
+    write_partitioned(build.customer_days, str(tmp_path / "state"), "date")
+    prior = spark.read.parquet(str(tmp_path / "state"))
+    window = build.customer_days.filter(F.col("date") >= dt.date(2026, 5, 1))
+    merged = merge_on_keys(prior, window, ["customer_id", "date"], "date")
+    merged.write.format("noop").mode("overwrite").save()
+    plan = _plan(merged).lower()
+    assert "dynamicpruningexpression" in plan
