@@ -88,6 +88,11 @@ def fit(x: np.ndarray, y: np.ndarray, trees: int = 80, depth: int = 4, rate: flo
     return BoostedTrees(base, feature, threshold, leaf)
 
 
+def matrix(rows) -> np.ndarray:
+    """A series of equally long lists as a matrix; without rows it has one column."""
+    return np.array(rows.tolist(), float) if len(rows) else np.empty((0, 1))
+
+
 def labelled_sample(
     docs: DataFrame, labels: DataFrame, label: str, teaches: Column, max_examples: int, doc_id: str = "doc_id"
 ) -> DataFrame:

@@ -73,8 +73,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, teaches: Column, max_example
 
     sample = boosting.labelled_sample(docs.select("doc_id", "text"), labels, "quality", teaches, max_examples)
     rows = sample.select("label", measured("text").alias("x")).toPandas()
-    x = np.array(rows["x"].tolist(), float).reshape(len(rows), -1)
-    return boosting.fit(x, rows["label"].to_numpy(float))
+    return boosting.fit(boosting.matrix(rows["x"]), rows["label"].to_numpy(float))
 
 
 def quality_score(text: Column, trees: boosting.BoostedTrees) -> Column:

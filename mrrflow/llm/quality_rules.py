@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 from mrrflow.llm.text import let, text_or_empty, windows, words
 
 REPEAT_WINDOW = 5
+# A document stays from this probability of being good; without any vote it has the share of good documents.
+KEEP_FROM = 0.8
 
 # Frequent function words of English, German, French and Spanish.
 FUNCTION_WORDS = (
@@ -184,9 +186,10 @@ def estimate_reliability(
                 if cast[name]:
                     good[name][cast[name]] += share
                     bad[name][cast[name]] += n - share
-        for counts in [*good.values(), *bad.values()]:
-            cast_at_all = sum(counts.values())
-            counts.update({v: x / cast_at_all for v, x in counts.items()})
+        # Shares of all documents, not of the votes cast: a rule that can only complain still tells good from bad.
+        for name in names:
+            good[name] = {v: x / (n_good + 1) for v, x in good[name].items()}
+            bad[name] = {v: x / (total - n_good + 1) for v, x in bad[name].items()}
         before, model = model, _reliability((n_good + START_PRIOR) / (total + 1), good, bad)
         if max(abs(model.log_odds[k][v] - before.log_odds[k][v]) for k in names for v in (-1, 1)) < 1e-3:
             break
@@ -210,7 +213,7 @@ def judge(measured: DataFrame, model: Reliability, stats: str = "stats", rules:
     return (
         measured.withColumn("quality_probability", model.posterior(by_name.get))
         .withColumn("base_failed", failed)
-        .withColumn("kept", ~failed & (F.col("quality_probability") >= 0.5))
+        .withColumn("kept", ~failed & (F.col("quality_probability") >= KEEP_FROM))
     )
 
 

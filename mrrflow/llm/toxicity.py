@@ -103,11 +103,10 @@ class ToxicityModel:
 def isotonic(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The non-decreasing curve nearest to ``y`` by squares, as points to interpolate between (pooled neighbours)."""
     blocks: list[list[float]] = []  # sum of y, rows, least x, greatest x
-    for value, label in sorted(zip(x.tolist(), y.tolist())):
-        blocks.append([label, 1, value, value])
-        while len(blocks) > 1 and (
-            blocks[-2][3] == blocks[-1][2] or blocks[-2][0] * blocks[-1][1] >= blocks[-1][0] * blocks[-2][1]
-        ):
+    values, of = np.unique(x, return_inverse=True)
+    for value, total, n in zip(values, np.bincount(of, y), np.bincount(of)):
+        blocks.append([total, n, value, value])
+        while len(blocks) > 1 and blocks[-2][0] * blocks[-1][1] > blocks[-1][0] * blocks[-2][1]:
             last = blocks.pop()
             blocks[-1] = [blocks[-1][0] + last[0], blocks[-1][1] + last[1], blocks[-1][2], last[3]]
     points = [(at, s / n) for s, n, low, high in blocks for at in dict.fromkeys((low, high))]
@@ -161,7 +160,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, teaches: Column, max_exampl
         return pd.Series([np.array(features(t, lexicons[1 - h])) for t, h in zip(texts, halves)])
 
     rows = sample.select("label", "half", measured("text", "half").alias("x")).toPandas()
-    x = np.array(rows["x"].tolist(), float).reshape(len(rows), -1)
+    x = boosting.matrix(rows["x"])
     y, half = rows["label"].to_numpy(float), rows["half"].to_numpy()
     if len(np.unique(y)) < 2:
         return ToxicityModel(lexicons[2], boosting.fit(x, y), (np.array([]), np.array([])))
