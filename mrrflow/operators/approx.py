@@ -45,51 +45,17 @@ def approx_campaign_reach(events: DataFrame) -> DataFrame:
     )
 
 
-HEAVY_HITTER_COUNTERS = 2000
-
-
-def _misra_gries(counts, k: int):
-    """Trim a tag -> count series to at most ``k`` counters (Misra-Gries): subtract the (k+1)-th count."""
-    if len(counts) <= k:
-        return counts
-    cut = counts.nlargest(k + 1).iloc[-1]
-    trimmed = counts - cut
-    return trimmed[trimmed > 0]
-
-
-def heavy_hitter_summaries(values, column: str, k: int = HEAVY_HITTER_COUNTERS):
-    """One Misra-Gries summary of at most ``k`` counters per partition, as (value, count) rows.
-
-    Each counter underestimates its value's count in the partition by at most
-    rows / (k + 1), so the sum over partitions of a value's counters is within
-    N / (k + 1) of its true count; every value above that share survives.
-    """
-    import pandas as pd
-
-    def summarize(batches):
-        counts = pd.Series(dtype="int64")
-        for batch in batches:
-            counts = counts.add(batch[column].value_counts(), fill_value=0)
-            if len(counts) > 4 * k:
-                counts = _misra_gries(counts, k)
-        counts = _misra_gries(counts, k)
-        yield pd.DataFrame({column: counts.index.astype(str), "count": counts.to_numpy().astype("int64")})
-
-    return values.select(column).mapInPandas(summarize, f"{column} string, count long")
-
-
-def top_campaigns(events: DataFrame, k: int = 20, counters: int = HEAVY_HITTER_COUNTERS) -> DataFrame:
+def top_campaigns(events: DataFrame, k: int = 20, tracked: int = 10_000) -> DataFrame:
     """The ``k`` campaign tags with the most hits, estimated in one pass over the hits.
 
-    Every partition sends at most ``counters`` (tag, count) rows to the merge,
-    whatever the number of distinct tags, and each estimate is within
-    N / (counters + 1) of the tag's true hits (N = hits with a tag).  Only the
-    top ``k`` estimates reach the driver.
+    Each task keeps one sketch of at most ``tracked`` tags, however many distinct
+    tags there are; an estimate is off by a few hits in ``tracked`` at most.
     """
-    tagged = events.filter(F.col("utm_campaign").isNotNull())
-    merged = heavy_hitter_summaries(tagged, "utm_campaign", counters).groupBy("utm_campaign").agg(
-        F.sum("count").cast("double").alias("hits_estimate")
+    found = events.where(F.col("utm_campaign").isNotNull()).select(F.expr(f"approx_top_k(utm_campaign, {k}, {tracked})").alias("top"))
+    listed = found.select(F.inline("top"))
+    ranked = Window.orderBy(F.col("count").desc(), F.col("item").asc())  # k rows
+    return listed.select(
+        F.row_number().over(ranked).cast("int").alias("rank"),
+        F.col("item").alias("utm_campaign"),
+        F.col("count").cast("double").alias("hits_estimate"),
     )
-    top = merged.orderBy(F.col("hits_estimate").desc(), F.col("utm_campaign").asc()).limit(k)
-    ranked = Window.orderBy(F.col("hits_estimate").desc(), F.col("utm_campaign").asc())
-    return top.select(F.row_number().over(ranked).cast("int").alias("rank"), "utm_campaign", "hits_estimate")

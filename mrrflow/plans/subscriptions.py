@@ -376,7 +376,7 @@ COMPETING_TERMS_REPORT_SQL = with_ctes(
 SELECT e.customer_id, e.date, e.covering_versions, e.covering_subscriptions,
   s.subscription_id AS winning_subscription_id, s.status AS winning_status
 FROM (SELECT customer_id, date, count(*) AS covering_versions, count(DISTINCT subscription_id) AS covering_subscriptions
-      FROM state_expanded GROUP BY customer_id, date HAVING count(*) >= 2) e
+      FROM customer_day_state_claims GROUP BY customer_id, date HAVING count(*) >= 2) e
 JOIN customer_day_state s ON s.customer_id IS NOT DISTINCT FROM e.customer_id AND s.date = e.date""",
 )
 

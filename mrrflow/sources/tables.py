@@ -38,7 +38,8 @@ def write_partitioned(
     one customer skip most row groups.
     """
     out = df.hint("rebalance", partition_by).sortWithinPartitions(partition_by, *cluster_by)
-    out.write.mode("overwrite").partitionBy(partition_by).parquet(path)
+    # Whatever the session's overwrite mode, days that are not in ``df`` go.
+    out.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(partition_by).parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -136,19 +137,14 @@ def replace_partitions(df: DataFrame, path: str, partition_by: str = "date", clu
 
     ``df`` must not read from ``path`` itself: materialize it first.
     """
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        (
-            df.hint("rebalance", partition_by)
-            .sortWithinPartitions(partition_by, *cluster_by)
-            .write.mode("overwrite")
-            .partitionBy(partition_by)
-            .parquet(path)
-        )
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    (
+        df.hint("rebalance", partition_by)
+        .sortWithinPartitions(partition_by, *cluster_by)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(partition_by)
+        .parquet(path)
+    )
 
 
 def merge_on_keys(target_rows: DataFrame, updates: DataFrame, keys: Sequence[str], partition_by: str) -> DataFrame:

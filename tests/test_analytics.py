@@ -142,14 +142,14 @@ def test_trial_abuse_scores_are_bounded(spark, build):
 
 
 def test_heavy_hitter_summary_bounds_with_few_counters(spark):
-    """With 10 counters over many made-up tags, estimates stay within N / 11 and the big tags survive."""
+    """With few tracked tags among many made-up ones, estimates stay within N / 11 and the big tags survive."""
     import random
 
     rnd = random.Random(5)
     rows = [("big",)] * 400 + [("mid",)] * 200 + [(f"junk{rnd.randrange(5000)}",) for _ in range(1400)]
     rnd.shuffle(rows)
     events = spark.createDataFrame(rows, "utm_campaign string").repartition(4)
-    top = {r.utm_campaign: r.hits_estimate for r in approx.top_campaigns(events, 20, counters=10).collect()}
+    top = {r.utm_campaign: r.hits_estimate for r in approx.top_campaigns(events, 20, tracked=64).collect()}
     n = len(rows)
     assert "big" in top and "mid" in top
     assert 400 - n / 11 <= top["big"] <= 400 and 200 - n / 11 <= top["mid"] <= 200

@@ -68,8 +68,44 @@ def test_refresh_finishes_a_pending_swap(spark, tmp_path):
     merged = incremental.merge_window(spark.read.parquet(target), recomputed)
     merged.write.parquet(f"{work}/window-x")
     write_json(spark, f"{work}/_intent.json", {"state": "pending", "staged": f"{work}/window-x", "window_start": "2024-01-08"})
-    incremental.refresh_customer_days(spark, target, staged, d(1, 11), 2, work)
-    assert len(_keys(spark.read.parquet(target))) == 16
+    incremental.refresh_customer_days(spark, target, staged, d(1, 12), 2, work)
+    stored = spark.read.parquet(target).select(*state.STATE_COLUMNS)
+    assert _keys(stored.where("date <= '2024-01-11'")) and len(_keys(stored.where("date <= '2024-01-11'"))) == 16
+    # The run that finished the old swap also did what it was asked for.
+    expected = state.customer_days(staged, d(1, 12)).where("date = '2024-01-12'")
+    assert expected.count() > 0 and stored.where("date = '2024-01-12'").exceptAll(expected).count() == 0
+    assert stored.where("date = '2024-01-12'").count() == expected.count()
+
+
+def test_refresh_brings_every_stored_day_to_the_current_columns(spark, tmp_path):
+    target = str(tmp_path / "old")
+    days = state.customer_days(staging.stage_subscriptions(subscriptions_df(spark, SUBSCRIPTION_ROWS)), d(1, 10))
+    write_partitioned(days.drop("plan_id").withColumn("retired", F.lit(1)), target, "date")
+    staged = staging.stage_subscriptions(subscriptions_df(spark, SUBSCRIPTION_ROWS))
+    incremental.refresh_customer_days(spark, target, staged, d(1, 10), 2, str(tmp_path / "work"))
+    stored = spark.read.parquet(target)
+    assert set(stored.columns) == set(state.STATE_COLUMNS)
+    assert stored.where("date < '2024-01-08'").count() == days.where("date < '2024-01-08'").count()
+    assert stored.where("date < '2024-01-08' AND plan_id IS NOT NULL").count() == 0
+
+
+def test_full_replacement_does_not_depend_on_the_session_mode(spark, tmp_path):
+    target = _stored_state(spark, tmp_path, SUBSCRIPTION_ROWS, d(1, 10))
+    one_day = spark.createDataFrame(spark.read.parquet(target).where("date = '2024-01-05'").collect(), spark.read.parquet(target).schema)
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        write_partitioned(one_day, target, "date")
+    finally:
+        spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
+    assert spark.read.parquet(target).select("date").distinct().count() == 1
+
+
+def test_backfill_removes_days_that_no_version_covers_any_more(spark, tmp_path):
+    target = _stored_state(spark, tmp_path, SUBSCRIPTION_ROWS, d(1, 10))
+    nothing = staging.stage_subscriptions(subscriptions_df(spark, []))
+    incremental.backfill_range(spark, target, nothing, d(1, 3), d(1, 4))
+    days = {r.date for r in spark.read.parquet(target).select("date").distinct().collect()}
+    assert d(1, 2) in days and d(1, 5) in days and not {d(1, 3), d(1, 4)} & days
 
 
 def test_backfill_replaces_whole_days_in_range_only(spark, tmp_path):
