@@ -72,11 +72,16 @@ def first_touch(hits: DataFrame) -> DataFrame:
     )
 
 
-def trial_touch(hits: DataFrame) -> DataFrame:
-    """Earliest ``start_trial`` hit of every user."""
-    trials = hits.filter(F.col("event_name") == F.lit("start_trial"))
-    return keep_best(trials, ["user_id"], earliest_hit_order(), _HIT_PAYLOAD).withColumnRenamed(
-        "user_id", "customer_id"
+def first_and_trial_touch(hits: DataFrame) -> DataFrame:
+    """Per user, the earliest hit (``f``) and the earliest ``start_trial`` hit (``t``), in one pass.
+
+    Hits without a user share one row, which has no trial.
+    """
+    order = [c.alias(f"_{i}") for i, c in enumerate(earliest_hit_order())]
+    hit = F.struct(*order, *_HIT_PAYLOAD)
+    is_trial = (F.col("event_name") == F.lit("start_trial")) & F.col("user_id").isNotNull()
+    return hits.groupBy(F.col("user_id").alias("customer_id")).agg(
+        F.max(hit).alias("f"), F.max(F.when(is_trial, hit)).alias("t")
     )
 
 
@@ -94,13 +99,13 @@ def first_purchase(transactions: DataFrame, tz: str = "UTC") -> DataFrame:
 
 
 def touches_before(
-    anchors: DataFrame, hits: DataFrame, anchor_ts: str, lookback_days: int, keys: list[str]
+    anchors: DataFrame, hits: DataFrame, anchor_ts: str, lookback_days: int, keys: list[str], tz: str = "UTC"
 ) -> DataFrame:
     """Pair each anchor row (one per ``keys``) with its customer's hits in the lookback.
 
     A hit matches when ``anchor_ts - lookback_days * 24h <= event_timestamp <=
     anchor_ts``, both ends inclusive; ``is_same_day`` marks hits on the
-    anchor's UTC day.  Anchors without ``customer_id`` or time never match.
+    anchor's day in ``tz``.  Anchors without ``customer_id`` or time never match.
     """
     window_micros = lookback_days * DAY_MICROS
     buckets = anchors.filter(F.col("customer_id").isNotNull() & F.col(anchor_ts).isNotNull()).select(
@@ -134,18 +139,16 @@ def touches_before(
         hit_side["utm_medium"],
         hit_side["utm_campaign"],
         hit_side["is_paid"],
-        F.when(
-            utc_day_number(hit_side["event_timestamp"]) == utc_day_number(buckets[anchor_ts]), F.lit(1)
-        )
-        .otherwise(F.lit(0))
-        .alias("is_same_day"),
+        (local_date(hit_side["event_timestamp"], tz) == local_date(buckets[anchor_ts], tz)).cast("int").alias("is_same_day"),
     )
 
 
-def purchase_touch_candidates(first_purchases: DataFrame, hits: DataFrame, lookback_days: int = 30) -> DataFrame:
+def purchase_touch_candidates(
+    first_purchases: DataFrame, hits: DataFrame, lookback_days: int = 30, tz: str = "UTC"
+) -> DataFrame:
     """Every hit of a buyer within the lookback before their first purchase."""
     return touches_before(
-        first_purchases.select("customer_id", "purchase_ts"), hits, "purchase_ts", lookback_days, ["customer_id"]
+        first_purchases.select("customer_id", "purchase_ts"), hits, "purchase_ts", lookback_days, ["customer_id"], tz
     )
 
 
@@ -157,14 +160,14 @@ def purchase_touch(candidates: DataFrame) -> DataFrame:
 def attribution(hits: DataFrame, transactions: DataFrame, lookback_days: int = 30, tz: str = "UTC") -> DataFrame:
     """First-, trial- and purchase-touch attribution per user with channel groups.
 
-    ``hits`` are staged web hits with ``is_paid``; ``transactions`` are staged
-    purchases.  Users are the distinct ``user_id`` of the hits; buyers without
+    ``hits`` are web hits with ``is_paid``, named and tagged as staging does; a
+    repeated hit changes no best touch, so they may hold repeats.
+    ``transactions`` are staged purchases.  Users are the distinct ``user_id`` of the hits; buyers without
     hits have no row.
     """
-    first = first_touch(hits)
-    trial = trial_touch(hits)
-    purchase = purchase_touch(purchase_touch_candidates(first_purchase(transactions, tz), hits, lookback_days))
-    out = first.alias("f").join(trial.alias("t"), "customer_id", "left").join(purchase.alias("p"), "customer_id", "left")
+    touches = first_and_trial_touch(hits)
+    candidates = purchase_touch_candidates(first_purchase(transactions, tz), hits, lookback_days, tz)
+    out = touches.join(purchase_touch(candidates).alias("p"), "customer_id", "left")
     return out.select(
         "customer_id",
         F.col("f.event_timestamp").alias("first_touch_ts"),

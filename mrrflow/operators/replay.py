@@ -2,26 +2,23 @@
 
 Day ``d``'s run sees the versions written up to the end of ``d`` and recomputes
 ``[w_d, d]``, where ``w_d`` is the stored table's latest day minus the lookback
-(an empty table uses the earliest known term start minus the lookback).  Two
-facts make the replay computable in steps of many days at once:
-
-* the stored table's latest day after run ``d`` is ``K(d)``, the latest day up
-  to ``d`` covered by any version known at ``d``; it depends on the feed only,
-  so every window start is known before any run;
-* coverage only grows as versions arrive, so the stored row of a customer-day
-  ``t`` is the winner among versions known at ``D(t)``, the last run whose
-  window contained ``t``.
-
-Each step applies the runs of its days with one expansion, one aggregate and
-one partition swap, stores the table and records the last completed day, so a
-stopped replay resumes from there.  ``days_per_step=1`` stores after every
-day; any step length yields the same final table.
+(an empty table uses the earliest known term start minus the lookback).
+
+The stored table's latest day after run ``d`` is the latest day up to ``d``
+covered by any version known at ``d``.  It depends on the feed only, so every
+window start is known before any run.  Window starts never move back, so what
+run ``d`` can change is little: the new day ``d``, and the days of its window
+covered by versions written on ``d``.  Each run stores just these claims, in a
+folder of its own.  A customer-day's state after run ``d`` is the best claim of
+the runs up to ``d``, so every day's table can be read back at any time, and a
+stopped replay goes on with the runs that have no complete folder.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,8 +26,8 @@ from pyspark.sql import types as T
 
 from mrrflow.functions import local_date
 from mrrflow.operators import state
-from mrrflow.operators.incremental import STATE_CLUSTERING, merge_window
-from mrrflow.sources.tables import read_json, replace_partitions, write_json, write_partitioned
+from mrrflow.operators.incremental import state_schema
+from mrrflow.sources.tables import complete_partitions, publish_table
 
 FAR_FUTURE = dt.date(9999, 12, 31)
 
@@ -102,37 +99,31 @@ def window_starts(calendar, lookback_days: int):
     return [(d, None if base is None else base - shift) for d, base in calendar]
 
 
-def last_runs(runs: list[tuple[dt.date, dt.date | None]]) -> dict[dt.date, dt.date]:
-    """For every day ``t`` some run recomputes, the last run day whose window holds it."""
-    out: dict[dt.date, dt.date] = {}
-    for d, w in runs:
-        if w is None or w > d:
-            continue
-        t = w
-        while t <= d:
-            out[t] = d
-            t += dt.timedelta(days=1)
-    return out
-
+def run_claims(versions: DataFrame, run: dt.date, window_start: dt.date, first: dt.date) -> DataFrame:
+    """The customer-days that one run can change, each with its best version among those that can change it.
 
-def recompute_step(versions: DataFrame, last_run: dict[dt.date, dt.date]) -> DataFrame:
-    """Winners of every customer-day recomputed by a step, each as of its last run."""
-    spark = versions.sparkSession
-    runs = spark.createDataFrame(
-        sorted(last_run.items()), T.StructType([T.StructField("date", T.DateType()), T.StructField("run", T.DateType())])
-    )
-    lo, hi = min(last_run), max(last_run)
-    clipped = versions.filter(F.col("current_term_start_date").isNotNull()).select(
-        "*",
-        F.greatest(F.col("current_term_start_date"), F.lit(lo)).alias("valid_from"),
-        F.least(F.coalesce(F.col("current_term_end_date"), F.lit(hi)), F.lit(hi)).alias("valid_to"),
-    )
-    covering = clipped.filter(F.col("valid_from") <= F.col("valid_to")).withColumn(
-        "date", F.explode(F.sequence(F.col("valid_from"), F.col("valid_to")))
+    Versions written on the run's day (on the first run: up to it) claim their
+    days of the window, older ones only the run's own day.
+    """
+    is_new = F.lit(run == first) | (F.col("known_date") == F.lit(run))
+    known = versions.filter(
+        (F.col("known_date") <= F.lit(run))
+        & (F.col("current_term_start_date") <= F.lit(run))
+        & (is_new | F.col("current_term_end_date").isNull() | (F.col("current_term_end_date") >= F.lit(run)))
     )
-    # The day table has one row per calendar day of the step: a size bounded by the schedule.
-    known = covering.join(F.broadcast(runs), "date").filter(F.col("known_date") <= F.col("run"))
-    return state.resolve_customer_days(known)
+    claimed = known.withColumn(
+        "valid_from", F.greatest("current_term_start_date", F.when(is_new, F.lit(window_start)).otherwise(F.lit(run)))
+    ).withColumn("valid_to", F.least(F.coalesce("current_term_end_date", F.lit(run)), F.lit(run)))
+    return state.resolve_customer_days(state.expand_terms(claimed))
+
+
+def table_after(spark: SparkSession, target: str, run: dt.date | None = None) -> DataFrame:
+    """The state table as it stood after ``run`` (default: after the last stored run)."""
+    schema = T.StructType(state_schema(spark).fields + [T.StructField("run", T.DateType())])
+    claims = spark.read.schema(schema).parquet(target)
+    if run is not None:
+        claims = claims.filter(F.col("run") <= F.lit(run))
+    return state.resolve_customer_days(claims)
 
 
 def replay_daily_refresh(
@@ -142,35 +133,28 @@ def replay_daily_refresh(
     first: dt.date,
     last: dt.date,
     lookback_days: int = 60,
-    days_per_step: int = 1,
+    runs_at_once: int = 8,
     tz: str = "UTC",
-) -> dt.date | None:
+) -> list[dt.date]:
     """Apply the daily refresh for every day from ``first`` to ``last`` to ``target``.
 
-    Resumes after the last completed day recorded beside the target.  Returns
-    the last completed day.
+    Runs whose folder is complete are skipped.  What a run stores does not
+    depend on the runs before it, so several are submitted at once.  Returns the
+    days run by this call; read the table with ``table_after``.
     """
-    progress_path = f"{target.rstrip('/')}_replay/_progress.json"
-    progress = read_json(spark, progress_path) or {}
-    done = dt.date.fromisoformat(progress["last_day"]) if progress.get("last_day") else None
-    versions = known_versions(raw_subscriptions, tz)
-    runs = window_starts(run_calendar(versions, first, last), lookback_days)
-    pending = [(d, w) for d, w in runs if done is None or d > done]
-    has_target = done is not None and progress.get("stored", False)
-    for i in range(0, len(pending), days_per_step):
-        step = pending[i : i + days_per_step]
-        last_run = last_runs(step)
-        step_end = step[-1][0]
-        if last_run:
-            recomputed = recompute_step(versions, last_run)
-            if has_target:
-                merged = merge_window(spark.read.parquet(target), recomputed)
-                staged_path = f"{target.rstrip('/')}_replay/step-{uuid.uuid4().hex[:12]}"
-                merged.write.mode("overwrite").parquet(staged_path)
-                replace_partitions(spark.read.parquet(staged_path), target, "date", STATE_CLUSTERING)
-            else:
-                write_partitioned(recomputed, target, "date", STATE_CLUSTERING)
-            has_target = True
-        write_json(spark, progress_path, {"last_day": step_end.isoformat(), "stored": has_target})
-        done = step_end
-    return done
+    done = complete_partitions(spark, target, "run")
+    versions = publish_table(known_versions(raw_subscriptions, tz), f"{target.rstrip('/')}_versions-{uuid.uuid4().hex[:12]}")
+    pending = [
+        (run, start or run)
+        for run, start in window_starts(run_calendar(versions, first, last), lookback_days)
+        if run.isoformat() not in done
+    ]
+
+    def store(step: tuple[dt.date, dt.date]) -> dt.date:
+        run, window_start = step
+        claims = run_claims(versions, run, window_start, first)
+        claims.write.mode("overwrite").parquet(f"{target.rstrip('/')}/run={run}")
+        return run
+
+    with ThreadPoolExecutor(runs_at_once) as pool:
+        return list(pool.map(store, pending))

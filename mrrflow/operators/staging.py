@@ -76,22 +76,27 @@ def stage_transactions(raw: DataFrame, tz: str = "UTC") -> DataFrame:
     )
 
 
-def stage_web_events(raw: DataFrame, tz: str = "UTC") -> DataFrame:
-    """Lower-cased names and tags, empty tags as NULL, UTC day, repeated hits once."""
+def normalize_web_events(raw: DataFrame, tz: str = "UTC") -> DataFrame:
+    """Lower-cased names and tags, empty tags as NULL, day in ``tz``; repeated hits stay."""
 
     def tag(name: str):
         lowered = F.lower(F.col(name))
         return F.nullif(lowered, F.lit("")).alias(name)
 
-    normalized = raw.select(
+    return raw.select(
         "event_timestamp",
         "user_id",
         F.lower("event_name").alias("event_name"),
         tag("utm_source"),
         tag("utm_medium"),
         tag("utm_campaign"),
-    ).dropDuplicates(list(EVENT_KEY))
-    return normalized.withColumn("event_date", local_date(F.col("event_timestamp"), tz))
+        local_date(F.col("event_timestamp"), tz).alias("event_date"),
+    )
+
+
+def stage_web_events(raw: DataFrame, tz: str = "UTC") -> DataFrame:
+    """Normalized hits, repeated ones once."""
+    return normalize_web_events(raw, tz).dropDuplicates(list(EVENT_KEY))
 
 
 def stage_marketing_spend(raw: DataFrame) -> DataFrame:

@@ -87,8 +87,9 @@ class Build:
 
     @cached_property
     def attribution(self) -> DataFrame:
+        hits = staging.flag_paid_traffic(staging.normalize_web_events(self.feeds.web_events(), self.tz))
         return attr.attribution(
-            self.hits, self.stg_transactions, self.settings.attribution_lookback_days, self.tz
+            hits, self.stg_transactions, self.settings.attribution_lookback_days, self.tz
         )
 
     @cached_property

@@ -120,6 +120,14 @@ def partition_values(spark: SparkSession, path: str, column: str) -> list[str] |
     return values or None
 
 
+def complete_partitions(spark: SparkSession, path: str, column: str) -> set[str]:
+    """Values of ``column`` whose folder was written by a job of its own that finished."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    pattern = hadoop_path(f"{path.rstrip('/')}/{column}=*/_SUCCESS")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    return {status.getPath().getParent().getName().split("=", 1)[1] for status in found or []}
+
+
 def sync_columns(target: DataFrame, schema: T.StructType) -> DataFrame:
     """Align ``target`` to ``schema``: new columns as NULL, removed ones dropped, types adopted."""
     present = {f.name: f for f in target.schema.fields}

@@ -1,9 +1,7 @@
-"""The stepped replay against a literal day-by-day run of the refresh in DuckDB."""
+"""The replay against a literal day-by-day run of the refresh in DuckDB."""
 
 import datetime as dt
 
-import pytest
-
 from compare import FEED_TABLES
 from mrrflow.operators import replay
 from mrrflow.plans.reference_sql import staged_subscriptions_cte, state_cte, with_ctes
@@ -12,9 +10,16 @@ from mrrflow.sources.feeds import Feeds
 FIRST, LAST = dt.date(2025, 1, 1), dt.date(2026, 6, 30)
 
 
+STOP = dt.date(2025, 9, 30)
+CHECKED_DAYS = (FIRST, dt.date(2025, 3, 17), STOP, dt.date(2026, 2, 1), LAST)
+
+
 def brute_force_replay(feeds_dir, lookback=60):
+    """The whole table after each of the checked days."""
     import duckdb
 
+    after = {}
+
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in FEED_TABLES:
@@ -42,29 +47,22 @@ def brute_force_replay(feeds_dir, lookback=60):
             "WHERE r.customer_id IS NOT DISTINCT FROM t.customer_id AND r.date = t.date)"
         )
         con.execute("INSERT INTO target SELECT * FROM rec")
+        if day in CHECKED_DAYS:
+            rows = con.execute("SELECT customer_id, date, subscription_id, status, mrr FROM target").fetchall()
+            after[day] = sorted(rows, key=str)
         day += dt.timedelta(days=1)
-    return con.execute("SELECT customer_id, date, subscription_id, status, mrr FROM target").fetchall()
-
-
-@pytest.fixture(scope="module")
-def expected(small_feeds):
-    return sorted(brute_force_replay(small_feeds), key=str)
-
-
-@pytest.mark.parametrize("days_per_step", [31, 45])
-def test_replay_matches_day_by_day_runs(spark, small_feeds, expected, tmp_path, days_per_step):
-    target = str(tmp_path / "state")
-    raw = Feeds(spark, small_feeds).subscriptions()
-    replay.replay_daily_refresh(spark, raw, target, FIRST, LAST, 60, days_per_step)
-    rows = spark.read.parquet(target).select("customer_id", "date", "subscription_id", "status", "mrr").collect()
-    assert sorted(map(tuple, rows), key=str) == expected
+    return after
 
 
-def test_replay_resumes_after_a_stop(spark, small_feeds, expected, tmp_path):
+def test_every_day_is_stored_and_a_stopped_replay_goes_on(spark, small_feeds, tmp_path):
+    expected = brute_force_replay(small_feeds)
     target = str(tmp_path / "state")
     raw = Feeds(spark, small_feeds).subscriptions()
-    done = replay.replay_daily_refresh(spark, raw, target, FIRST, dt.date(2025, 9, 30), 60, 92)
-    assert done == dt.date(2025, 9, 30)
-    replay.replay_daily_refresh(spark, raw, target, FIRST, LAST, 60, 92)
-    rows = spark.read.parquet(target).select("customer_id", "date", "subscription_id", "status", "mrr").collect()
-    assert sorted(map(tuple, rows), key=str) == expected
+    assert len(replay.replay_daily_refresh(spark, raw, target, FIRST, STOP)) == 273
+    # A run that was stopped while it wrote has no success marker and runs again.
+    (tmp_path / "state" / "run=2025-03-17" / "_SUCCESS").unlink()
+    again = replay.replay_daily_refresh(spark, raw, target, FIRST, LAST)
+    assert again[:2] == [dt.date(2025, 3, 17), dt.date(2025, 10, 1)] and len(again) == 274
+    for day in CHECKED_DAYS:
+        rows = replay.table_after(spark, target, day).select("customer_id", "date", "subscription_id", "status", "mrr")
+        assert sorted(map(tuple, rows.collect()), key=str) == expected[day], day
