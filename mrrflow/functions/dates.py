@@ -64,3 +64,18 @@ def month_end(d: Column) -> Column:
 def months_between_starts(later: Column, earlier: Column) -> Column:
     """Whole calendar months from ``earlier``'s month to ``later``'s month."""
     return ((F.year(later) - F.year(earlier)) * 12 + F.month(later) - F.month(earlier)).cast("int")
+
+
+def instant_text(ts: Column) -> Column:
+    """An instant as ``2026-06-30 09:05:00.000000`` in UTC, whatever the session's time zone."""
+    micros = F.unix_micros(ts)
+    seconds = F.pmod(F.floor(micros / F.lit(1_000_000)), F.lit(86_400))
+    text = F.format_string(
+        "%s %02d:%02d:%02d.%06d",
+        local_date(ts).cast("string"),
+        F.floor(seconds / 3600),
+        F.floor(seconds / 60) % 60,
+        seconds % 60,
+        F.pmod(micros, F.lit(1_000_000)),
+    )
+    return F.when(ts.isNotNull(), text)

@@ -193,3 +193,16 @@ def attribution(hits: DataFrame, transactions: DataFrame, lookback_days: int = 3
         channel_group(F.col("t.is_paid")).alias("trial_channel_group"),
         channel_group(F.col("p.is_paid")).alias("purchase_channel_group"),
     )
+
+
+def with_purchase_day(attributed: DataFrame, tz: str) -> DataFrame:
+    """Attribution with the purchase's day in ``tz`` and whether its touch fell on that day."""
+    purchase_date = local_date(F.col("purchase_ts"), tz)
+    added = attributed.withColumns(
+        {"purchase_date": purchase_date, "purchase_is_same_day": purchase_date == F.col("purchase_touch_date")}
+    )
+    before = ATTRIBUTION_COLUMNS.index("purchase_touch_ts")
+    return added.select(
+        *ATTRIBUTION_COLUMNS[:before], "purchase_date", "purchase_touch_ts", "purchase_touch_date", "purchase_is_same_day",
+        *ATTRIBUTION_COLUMNS[before + 2 :],
+    )

@@ -159,7 +159,7 @@ def revenue_by_first_touch_cohort(attribution: DataFrame, transactions: DataFram
     users = attribution.filter(F.col("customer_id").isNotNull()).select(
         "customer_id", month_start(F.col("first_touch_date")).alias("cohort_month")
     )
-    sizes = users.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_users"))
+    sizes = users.filter(F.col("cohort_month") <= F.lit(as_of)).groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_users"))
     pay = transactions.filter(F.col("customer_id").isNotNull()).select(
         "customer_id", month_start(F.col("transaction_date")).alias("month"), "amount"
     )

@@ -69,6 +69,11 @@ class Build:
     def hits(self) -> DataFrame:
         return staging.flag_paid_traffic(self.stg_web_events)
 
+    @cached_property
+    def web_hits(self) -> DataFrame:
+        """``hits`` with repeated ones kept, for jobs whose result repeats cannot change."""
+        return staging.flag_paid_traffic(staging.normalize_web_events(self.feeds.web_events(), self.tz))
+
     @cached_property
     def state_start(self):
         return earliest_raw_term_start(self.feeds.subscriptions(), self.tz)
@@ -87,9 +92,8 @@ class Build:
 
     @cached_property
     def attribution(self) -> DataFrame:
-        hits = staging.flag_paid_traffic(staging.normalize_web_events(self.feeds.web_events(), self.tz))
         return attr.attribution(
-            hits, self.stg_transactions, self.settings.attribution_lookback_days, self.tz
+            self.web_hits, self.stg_transactions, self.settings.attribution_lookback_days, self.tz
         )
 
     @cached_property

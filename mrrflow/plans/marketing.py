@@ -9,7 +9,7 @@ from mrrflow.operators import marketing, staging
 from mrrflow.plans.build import Build
 from mrrflow.plans.reference_sql import ATTRIBUTION_CTES, STAGING_CTES, STATE_CTES, with_ctes
 from mrrflow.session import new_workspace
-from mrrflow.settings import REPORTING_CLOSE, Settings
+from mrrflow.settings import NEW_YORK_CLOSE, REPORTING_CLOSE, Settings
 from mrrflow.sources.tables import publish_table
 
 
@@ -95,6 +95,28 @@ def user_attribution(
 USER_ATTRIBUTION_SQL = with_ctes(STAGING_CTES, ATTRIBUTION_CTES, final="SELECT * FROM user_attribution")
 
 
+def reporting_zone_attribution(spark: SparkSession, feeds_dir: str, settings: Settings = NEW_YORK_CLOSE) -> DataFrame:
+    """Attribution by calendar days of the company's reporting zone instead of UTC."""
+    return attr.with_purchase_day(Build(spark, feeds_dir, settings).attribution, settings.reporting_timezone)
+
+
+REPORTING_ZONE_ATTRIBUTION_SQL = with_ctes(
+    STAGING_CTES,
+    ATTRIBUTION_CTES,
+    """
+dated AS (
+  SELECT *, CAST(purchase_ts AT TIME ZONE 'UTC' AS DATE) AS bought_on FROM user_attribution
+)""",
+    final="""
+SELECT * EXCLUDE (purchase_ts, bought_on, purchase_touch_ts, purchase_touch_date, purchase_source, purchase_medium, purchase_campaign,
+    purchase_is_paid, first_touch_channel_group, trial_channel_group, purchase_channel_group),
+  purchase_ts, bought_on AS purchase_date, purchase_touch_ts, purchase_touch_date,
+  bought_on = purchase_touch_date AS purchase_is_same_day, purchase_source, purchase_medium, purchase_campaign,
+  purchase_is_paid, first_touch_channel_group, trial_channel_group, purchase_channel_group
+FROM dated""",
+).replace("'UTC'", "'America/New_York'")
+
+
 def multi_purchase_attribution(spark: SparkSession, feeds_dir: str, settings: Settings = REPORTING_CLOSE) -> DataFrame:
     """Every staged purchase attributed to its best touch in the lookback."""
     build = Build(spark, feeds_dir, settings)

@@ -12,7 +12,9 @@ from mrrflow.functions import CHANNEL_GROUPS, CUSTOMER_CLASSES, STAGED_EVENT_NAM
 from mrrflow.operators import quality
 from mrrflow.plans.build import Build
 from mrrflow.plans.reference_sql import STAGING_CTES, STATE_CTES, with_ctes
+from mrrflow.session import new_workspace
 from mrrflow.settings import REPORTING_CLOSE, Settings
+from mrrflow.sources.tables import publish_view, write_partitioned
 
 # Freshness is judged at the start of the day after the reporting close.
 FRESHNESS_CHECKED_AT = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
@@ -122,9 +124,17 @@ def check_unique_combinations(spark: SparkSession, feeds_dir: str, settings: Set
     return combination_checks(Build(spark, feeds_dir, settings))
 
 
-def duplicate_customer_day_check(spark: SparkSession, feeds_dir: str, settings: Settings = REPORTING_CLOSE) -> DataFrame:
-    """Customer-days held by more than one state row (none in a correct table)."""
-    return quality.duplicate_customer_days(Build(spark, feeds_dir, settings).customer_days)
+def duplicate_customer_day_check(
+    spark: SparkSession, feeds_dir: str, settings: Settings = REPORTING_CLOSE, target: str | None = None
+) -> DataFrame:
+    """Customer-days held by more than one row of the stored state table (none in a correct one).
+
+    ``target`` is the stored table to check; without it the state is built and stored first.
+    """
+    if target is None:
+        target = new_workspace(spark, "duplicate_customer_days") + "/customer_day_state"
+        write_partitioned(Build(spark, feeds_dir, settings).customer_days, target)
+    return quality.duplicate_customer_days(spark.read.parquet(target))
 
 
 def negative_mrr_check(spark: SparkSession, feeds_dir: str, settings: Settings = REPORTING_CLOSE) -> DataFrame:
@@ -329,3 +339,38 @@ DUPLICATE_CUSTOMER_DAY_SQL = with_ctes(
     final="""
 SELECT customer_id, date, count(*) AS records FROM customer_day_state GROUP BY 1, 2 HAVING count(*) > 1""",
 )
+
+
+def staged_view_profile(spark: SparkSession, feeds_dir: str, settings: Settings = REPORTING_CLOSE) -> DataFrame:
+    """Every column of the staged relations, published as views and read by name, profiled."""
+    build = Build(spark, feeds_dir, settings)
+    profiles = []
+    for name in ("stg_subscriptions", "stg_transactions", "stg_web_events", "stg_marketing_spend"):
+        publish_view(getattr(build, name), name)
+        profiles.append(quality.profile_relation(spark.table(name), name))
+    return _stack(profiles)
+
+
+def _column_profile_sql(relation: str, column: str, text: str = "{}") -> str:
+    low, high = text.format(f"min({column})"), text.format(f"max({column})")
+    return f"""SELECT '{relation}' AS relation, '{column}' AS column_name, count(*) AS rows, count(*) - count({column}) AS null_rows,
+  count(DISTINCT {column}) AS distinct_values, CAST({low} AS VARCHAR) AS min_value, CAST({high} AS VARCHAR) AS max_value FROM {relation}"""
+
+
+_INSTANT = "strftime({} AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S.%f')"
+_STAGED_COLUMNS = {
+    "stg_subscriptions": "subscription_id customer_id plan_id status current_term_start current_term_end mrr updated_at"
+    " current_term_start_date current_term_end_date updated_date",
+    "stg_transactions": "transaction_id customer_id transaction_timestamp transaction_date amount type",
+    "stg_web_events": "event_timestamp user_id event_name utm_source utm_medium utm_campaign event_date",
+    "stg_marketing_spend": "spend_date campaign cost clicks impressions",
+}
+_INSTANTS = ("current_term_start", "current_term_end", "updated_at", "transaction_timestamp", "event_timestamp")
+STAGED_VIEW_PROFILE_SQL = with_ctes(
+    STAGING_CTES,
+    final="\nUNION ALL\n".join(
+        _column_profile_sql(relation, column, _INSTANT if column in _INSTANTS else "{}")
+        for relation, columns in _STAGED_COLUMNS.items()
+        for column in columns.split()
+    ),
+)

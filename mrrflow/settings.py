@@ -39,3 +39,5 @@ class Settings:
 # The close of the delivered feeds' reporting period: every stored deliverable
 # of the nightly build is computed as of this day.
 REPORTING_CLOSE = Settings(as_of=dt.date(2026, 6, 30))
+# The same close by the calendar days of the company's own time zone.
+NEW_YORK_CLOSE = replace(REPORTING_CLOSE, reporting_timezone="America/New_York")

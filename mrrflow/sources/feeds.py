@@ -58,6 +58,42 @@ FEED_SCHEMAS: dict[str, T.StructType] = {
             T.StructField("country", T.StringType()),
         ]
     ),
+    "raw_devices": T.StructType(
+        [
+            T.StructField("device_id", T.LongType()),
+            T.StructField("customer_id", T.StringType()),
+            T.StructField("first_seen_at", T.TimestampType()),
+            T.StructField("platform", T.StringType()),
+        ]
+    ),
+    "raw_payment_instruments": T.StructType(
+        [
+            T.StructField("instrument_id", T.LongType()),
+            T.StructField("customer_id", T.StringType()),
+            T.StructField("added_at", T.TimestampType()),
+            T.StructField("kind", T.StringType()),
+        ]
+    ),
+    "raw_sessions": T.StructType(
+        [
+            T.StructField("session_id", T.LongType()),
+            T.StructField("customer_id", T.StringType()),
+            T.StructField("device_id", T.LongType()),
+            T.StructField("ip_address", T.StringType()),
+            T.StructField("started_at", T.TimestampType()),
+        ]
+    ),
+    "raw_subscription_events": T.StructType(
+        [
+            T.StructField("event_id", T.LongType()),
+            T.StructField("customer_id", T.StringType()),
+            T.StructField("event_timestamp", T.TimestampType()),
+            T.StructField("event_type", T.StringType()),
+            T.StructField("plan_id", T.StringType()),
+            T.StructField("mrr_delta_usd", MONEY),
+            T.StructField("mrr_after_event_usd", MONEY),
+        ]
+    ),
 }
 FEED_SCHEMAS["subscription_extracts"] = T.StructType(
     [T.StructField("extracted_at", T.TimestampType())] + list(FEED_SCHEMAS["raw_subscriptions"].fields)
@@ -133,6 +169,18 @@ class Feeds:
     def customers(self) -> DataFrame:
         return read_feed(self.spark, "raw_customers", self.location)
 
+    def devices(self) -> DataFrame:
+        return read_feed(self.spark, "raw_devices", self.location)
+
+    def payment_instruments(self) -> DataFrame:
+        return read_feed(self.spark, "raw_payment_instruments", self.location)
+
+    def sessions(self) -> DataFrame:
+        return read_feed(self.spark, "raw_sessions", self.location)
+
+    def subscription_events(self) -> DataFrame:
+        return read_feed(self.spark, "raw_subscription_events", self.location)
+
     def path(self, name: str) -> str:
         if self.location is None:
             raise ValueError("catalog feeds have no path")

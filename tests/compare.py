@@ -14,6 +14,9 @@ FEED_TABLES = (
     "raw_web_events",
     "raw_marketing_spend",
     "raw_customers",
+    "raw_devices",
+    "raw_payment_instruments",
+    "raw_subscription_events",
 )
 
 

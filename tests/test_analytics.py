@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from mrrflow.operators import approx, models, reports
+from mrrflow.operators import accounts, approx, models, reports
 from mrrflow.plans import analytics
 from mrrflow.plans.build import Build
 
@@ -153,3 +153,29 @@ def test_heavy_hitter_summary_bounds_with_few_counters(spark):
     n = len(rows)
     assert "big" in top and "mid" in top
     assert 400 - n / 11 <= top["big"] <= 400 and 200 - n / 11 <= top["mid"] <= 200
+
+
+def test_accounts_sharing_counts_each_account_once(spark):
+    rows = [("A", 1), ("A", 1), ("B", 1), ("B", 2), ("C", 2), ("D", 2), ("E", None), (None, 1), ("F", 3)]
+    uses = spark.createDataFrame(rows, "customer_id string, device_id long")
+    found = accounts.accounts_sharing(uses, "device_id", "n").collect()
+    assert {r.customer_id: r.n for r in found} == {"A": 2, "B": 3, "C": 3, "D": 3, "F": 1}
+
+
+def test_trial_rings_rank_above_ordinary_accounts(spark):
+    """Made-up accounts: rings of five never pay, gateways and single accounts pay half the time."""
+    rows = [(f"ring{i}", 1, 1, 1, 0, 1, 5, 5, 5) for i in range(60)]
+    rows += [(f"single{i}", 1, 1, i % 2, 0, 1, 1, 1, 1) for i in range(200)]
+    rows += [(f"gateway{i}", 1, 1, i % 2, 0, 1, 1, 1, 900) for i in range(200)]
+    rows += [("new_ring", 1, 0, 0, 0, 1, 5, 5, 5), ("new_single", 1, 0, 0, 0, 1, 1, 1, 1)]
+    columns = (
+        "customer_id string, trial_starts long, judged_trials long, unconverted_trials long, rapid_retrials long, "
+        "subscriptions long, device_accounts long, instrument_accounts long, address_accounts long"
+    )
+    signals = spark.createDataFrame(rows, columns).withColumn("min_days_between_trials", F.lit(None).cast("int"))
+    scores = {r.customer_id: r.risk_score for r in models.trial_abuse_scores(signals).collect()}
+    ring = {c for c in scores if "ring" in c}
+    assert min(scores[c] for c in ring) > 0.8 > 0.6 > max(scores[c] for c in scores.keys() - ring)
+    # Nothing to learn from: no trial is over yet.
+    unknown = models.trial_abuse_scores(signals.filter("judged_trials = 0")).collect()
+    assert [r.risk_score for r in unknown] == [None, None]

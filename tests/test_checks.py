@@ -68,3 +68,13 @@ def test_reporting_zone_days(spark):
         finally:
             spark.conf.set("spark.sql.session.timeZone", "UTC")
         assert r.utc == dt.date(2024, 3, 10) and r.ny == dt.date(2024, 3, 9), session_zone
+
+
+def test_duplicate_check_reads_the_stored_table(spark, small_feeds, tmp_path):
+    from mrrflow.plans.quality import duplicate_customer_day_check
+
+    day = dt.date(2026, 1, 5)
+    rows = [("A", "s1", day), ("A", "s2", day), ("B", "s3", day), (None, "s4", day), (None, "s5", day)]
+    spark.createDataFrame(rows, "customer_id string, subscription_id string, date date").write.parquet(str(tmp_path / "state"))
+    found = duplicate_customer_day_check(spark, small_feeds, target=str(tmp_path / "state")).collect()
+    assert {tuple(r) for r in found} == {("A", day, 2), (None, day, 2)}
