@@ -21,7 +21,7 @@ from mrrflow.operators.staging import EVENT_KEY
 from mrrflow.session import new_workspace
 from mrrflow.sources.feeds import FEED_SCHEMAS
 from mrrflow.settings import REPORTING_CLOSE, Settings
-from mrrflow.sources.tables import replace_partitions, table_exists
+from mrrflow.sources.tables import complete_partitions, replace_partitions, table_exists
 from mrrflow.streaming.sinks import append_partitioned, materialize, new_rows
 from mrrflow.streaming.sources import read_feed_stream, run_to_end
 
@@ -88,56 +88,51 @@ def event_counts_stream(
 
 
 _TOUCH_COLUMNS = ["event_timestamp", "event_date", "utm_source", "utm_medium", "utm_campaign", "is_paid"]
+# Every so many batches, a batch also takes over what the ones before it stored.
+FOLD_EVERY = 50
+
+
+def _touch_folders(spark: SparkSession, store: str, before: int | None = None) -> list[str]:
+    """The folders that together hold every user's first touch: the newest fold and the batches after it."""
+    done = sorted(int(n) for n in complete_partitions(spark, store, "batch") if before is None or int(n) < before)
+    start = max((n for n in done if n % FOLD_EVERY == 0), default=0)
+    return [f"{store}/batch={n}" for n in done if n >= start]
 
 
 def maintain_first_touch(
     spark: SparkSession, location: str, root: str, tz: str = "UTC", max_files_per_trigger: int | None = None
-) -> str:
-    """Keep each user's first touch in ``root/first_touch``, bucketed by user.
+) -> DataFrame:
+    """Keep each user's first touch under ``root/first_touch`` and return the current table.
 
-    A batch's own first touches are merged with the stored ones of the buckets
-    it touches; the earlier (then paid, then greater campaign, source, medium)
-    wins, so a late but earlier hit corrects the stored touch.
+    Each batch stores its own users' first touches in its own folder, and the best
+    of all folders is the touch, so a late but earlier hit corrects it.  Nothing
+    stored is ever replaced by other content: a batch that is stopped and replayed writes
+    the same folder again.
     """
-    target = f"{root}/first_touch"
+    store = f"{root}/first_touch"
+
+    def best(touches: DataFrame) -> DataFrame:
+        return keep_best(touches, ["customer_id"], attr.earliest_hit_order(), _TOUCH_COLUMNS)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        hits = staging.flag_paid_traffic(staging.stage_web_events(batch, tz))
-        best = attr.first_touch(hits).withColumn("bucket", user_bucket(F.col("customer_id")))
-        if table_exists(spark, target):
-            stored = spark.read.parquet(target).join(
-                F.broadcast(best.select("bucket").distinct()), "bucket", "left_semi"
-            )
-            stored = stored.select(
-                "customer_id",
-                F.col("first_touch_ts").alias("event_timestamp"),
-                F.col("first_touch_date").alias("event_date"),
-                F.col("first_touch_source").alias("utm_source"),
-                F.col("first_touch_medium").alias("utm_medium"),
-                F.col("first_touch_campaign").alias("utm_campaign"),
-                F.col("first_touch_is_paid").alias("is_paid"),
-                "bucket",
-            )
-            best = keep_best(
-                best.unionByName(stored), ["customer_id", "bucket"], attr.earliest_hit_order(), _TOUCH_COLUMNS
-            )
-        out = best.select(
-            "customer_id",
-            F.col("event_timestamp").alias("first_touch_ts"),
-            F.col("event_date").alias("first_touch_date"),
-            F.col("utm_source").alias("first_touch_source"),
-            F.col("utm_medium").alias("first_touch_medium"),
-            F.col("utm_campaign").alias("first_touch_campaign"),
-            F.col("is_paid").alias("first_touch_is_paid"),
-            channel_group(F.col("is_paid")).alias("first_touch_channel_group"),
-            "bucket",
-        )
-        out = materialize(spark, out, f"{root}/_work/first_touch-{batch_id}")
-        replace_partitions(out, target, "bucket", ["customer_id"])
+        touches = attr.first_touch(staging.flag_paid_traffic(staging.normalize_web_events(batch, tz)))
+        earlier = _touch_folders(spark, store, batch_id) if batch_id % FOLD_EVERY == 0 else []
+        if earlier:
+            touches = best(touches.unionByName(spark.read.parquet(*earlier)))
+        touches.write.mode("overwrite").parquet(f"{store}/batch={batch_id}")
 
     stream = read_feed_stream(spark, "raw_web_events", location, max_files_per_trigger)
     run_to_end(stream.writeStream.foreachBatch(merge), f"{root}/_checkpoints/first_touch")
-    return target
+    return best(spark.read.parquet(*_touch_folders(spark, store))).select(
+        "customer_id",
+        F.col("event_timestamp").alias("first_touch_ts"),
+        F.col("event_date").alias("first_touch_date"),
+        F.col("utm_source").alias("first_touch_source"),
+        F.col("utm_medium").alias("first_touch_medium"),
+        F.col("utm_campaign").alias("first_touch_campaign"),
+        F.col("is_paid").alias("first_touch_is_paid"),
+        channel_group(F.col("is_paid")).alias("first_touch_channel_group"),
+    )
 
 
 def first_touch_stream(
@@ -145,8 +140,7 @@ def first_touch_stream(
 ) -> DataFrame:
     """Each user's first touch kept current from the hit stream."""
     root = root or new_workspace(spark, "first_touch_stream")
-    path = maintain_first_touch(spark, feeds_dir, root, settings.reporting_timezone)
-    return spark.read.parquet(path).drop("bucket")
+    return maintain_first_touch(spark, feeds_dir, root, settings.reporting_timezone)
 
 
 # --- spend ----------------------------------------------------------------------------------
@@ -183,10 +177,8 @@ def spend_stream_daily_totals(
 # --- freshness ------------------------------------------------------------------------------
 
 
-def track_freshness(
-    spark: SparkSession, location: str, root: str, checked_at: dt.datetime | None = None
-) -> str:
-    """Keep the newest record of each feed (streaming state) and its grade in ``root/freshness``."""
+def track_freshness(spark: SparkSession, location: str, root: str) -> str:
+    """Keep the newest record time of each feed (streaming state) in ``root/freshness``."""
     target = f"{root}/freshness"
     parts = []
     for feed, column, warn, error in quality.FRESHNESS_RULES:
@@ -196,20 +188,24 @@ def track_freshness(
             ts = date_as_utc_midnight(ts)
         parts.append(s.select(F.lit(feed).alias("feed"), ts.alias("ts")))
     newest = reduce(lambda a, b: a.unionByName(b), parts).groupBy("feed").agg(F.max("ts").alias("newest"))
-    rules = spark.createDataFrame(
-        [(f, c, w, e) for f, c, w, e in quality.FRESHNESS_RULES],
-        "feed string, loaded_at_field string, warn_after_hours int, error_after_hours int",
-    )
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        now = checked_at or dt.datetime.now(dt.timezone.utc)
-        graded = quality.grade_freshness(rules.join(batch, "feed", "left"), now)
-        graded.write.mode("overwrite").parquet(target)
+        batch.write.mode("overwrite").parquet(target)
 
     run_to_end(newest.writeStream.outputMode("complete").foreachBatch(merge), f"{root}/_checkpoints/freshness")
     return target
 
 
+def graded_freshness(spark: SparkSession, target: str, now: dt.datetime | None = None) -> DataFrame:
+    """How stale each tracked feed is at ``now``: graded on reading, so a feed that stalls turns stale by itself."""
+    rules = spark.createDataFrame(
+        [(f, c, w, e) for f, c, w, e in quality.FRESHNESS_RULES],
+        "feed string, loaded_at_field string, warn_after_hours int, error_after_hours int",
+    )
+    newest = spark.read.parquet(target)
+    return quality.grade_freshness(rules.join(newest, "feed", "left"), now or dt.datetime.now(dt.timezone.utc))
+
+
 def feed_freshness_stream(
     spark: SparkSession, feeds_dir: str, settings: Settings = REPORTING_CLOSE, root: str | None = None
 ) -> DataFrame:
@@ -217,7 +213,7 @@ def feed_freshness_stream(
     from mrrflow.plans.quality import FRESHNESS_CHECKED_AT
 
     root = root or new_workspace(spark, "feed_freshness_stream")
-    return spark.read.parquet(track_freshness(spark, feeds_dir, root, FRESHNESS_CHECKED_AT))
+    return graded_freshness(spark, track_freshness(spark, feeds_dir, root), FRESHNESS_CHECKED_AT)
 
 
 # --- subscription state ---------------------------------------------------------------------

@@ -28,7 +28,7 @@ def new_rows(batch: DataFrame, target: str, keys: Sequence[str], partition_col:
 
 
 def append_partitioned(df: DataFrame, target: str, partition_col: str) -> None:
-    df.write.mode("append").partitionBy(partition_col).parquet(target)
+    df.hint("rebalance", partition_col).write.mode("append").partitionBy(partition_col).parquet(target)
 
 
 def materialize(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:

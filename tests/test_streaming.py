@@ -1,5 +1,7 @@
 """Streams over feeds split into several files: any batch split and a restart give the batch result."""
 
+import datetime as dt
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -52,7 +54,7 @@ def test_event_staging_survives_restart(spark, small_feeds, split_events, tmp_pa
     assert _same(got, expected)
 
 
-def test_event_counts_and_first_touch_streams(spark, small_feeds, split_events, tmp_path):
+def test_event_counts_and_first_touch_streams(spark, small_feeds, split_events, tmp_path, monkeypatch):
     feeds, paths = split_events
     _write(paths, range(4))
     build = Build(spark, small_feeds)
@@ -61,7 +63,9 @@ def test_event_counts_and_first_touch_streams(spark, small_feeds, split_events,
     )
     expected = marketing.event_volume_daily(build.stg_web_events)
     assert _same(counts.select(*expected.columns), expected)
-    touch = spark.read.parquet(jobs.maintain_first_touch(spark, str(feeds), str(tmp_path / "f"), max_files_per_trigger=1))
+    monkeypatch.setattr(jobs, "FOLD_EVERY", 2)
+    touch = jobs.maintain_first_touch(spark, str(feeds), str(tmp_path / "f"), max_files_per_trigger=1)
+    assert len(jobs._touch_folders(spark, str(tmp_path / "f" / "first_touch"))) == 2
     first = attr.first_touch(build.hits)
     assert touch.count() == first.count()
     got = {(r.customer_id, r.first_touch_ts, r.first_touch_campaign) for r in touch.collect()}
@@ -97,6 +101,9 @@ def test_freshness_stream_equals_batch_check(spark, small_feeds, tmp_path):
     got = jobs.feed_freshness_stream(spark, small_feeds, root=str(tmp_path / "fresh"))
     expected = source_freshness_check(spark, small_feeds)
     assert _same(got.select(*expected.columns), expected)
+    # Weeks later, with nothing new delivered, every feed is stale.
+    later = jobs.graded_freshness(spark, str(tmp_path / "fresh" / "freshness"), dt.datetime(2026, 8, 1, tzinfo=dt.timezone.utc))
+    assert {r.status for r in later.collect()} == {"error"}
 
 
 def test_staging_of_split_feed_is_unchanged(spark, small_feeds, split_events):
