@@ -96,7 +96,7 @@ def normalize_web_events(raw: DataFrame, tz: str = "UTC") -> DataFrame:
 
 def stage_web_events(raw: DataFrame, tz: str = "UTC") -> DataFrame:
     """Normalized hits, repeated ones once."""
-    return normalize_web_events(raw, tz).dropDuplicates(list(EVENT_KEY))
+    return normalize_web_events(raw, tz).distinct()
 
 
 def stage_marketing_spend(raw: DataFrame) -> DataFrame:
