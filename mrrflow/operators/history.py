@@ -1,8 +1,8 @@
 """Version history (type-2 slowly changing dimension) of the billing system's subscriptions.
 
-Each extract is applied to the history with one full outer join of the open
-versions and the extract on ``subscription_id``.  Closed versions never change
-and pass through untouched.
+Each extract is applied with one full outer join of every subscription's latest
+version and the extract on ``subscription_id``.  Superseded versions never change
+and are not read again.
 """
 
 from __future__ import annotations
@@ -35,37 +35,32 @@ def latest_per_subscription(extract: DataFrame) -> DataFrame:
     )
 
 
-def apply_extract(history: DataFrame, extract: DataFrame, extracted_at: dt.datetime | F.Column) -> DataFrame:
-    """The history after one extract.
+def apply_extract(latest: DataFrame, extract: DataFrame, extracted_at: dt.datetime | F.Column) -> DataFrame:
+    """The versions after one extract that were not superseded before it, with ``is_latest``.
 
-    A subscription without an open version opens one at its ``updated_at``; a
-    strictly newer ``updated_at`` closes the open version there and opens the
-    next; an open version whose subscription left the extract is closed at the
-    extract time.  Equal or older ``updated_at`` adds nothing.
+    ``latest`` holds the latest version of every subscription, open or closed.  A
+    subscription without an open version, or with a strictly newer ``updated_at``,
+    opens a version.  It starts at its ``updated_at``, or at the extract time where the
+    last version started or ended no earlier; an open version before it ends there.  An
+    open version whose subscription left the extract ends at the extract time.
     """
     at = extracted_at if isinstance(extracted_at, F.Column) else F.lit(extracted_at)
-    current = latest_per_subscription(extract)
-    closed = history.filter(F.col("valid_to").isNotNull())
-    open_ = history.filter(F.col("valid_to").isNull())
-    o, c = open_.alias("o"), current.alias("c")
+    o, c = latest.alias("o"), latest_per_subscription(extract).alias("c")
     j = o.join(c, F.col("o.subscription_id") == F.col("c.subscription_id"), "full")
-    has_o, has_c = F.col("o.subscription_id").isNotNull(), F.col("c.subscription_id").isNotNull()
-    newer = has_o & has_c & (F.col("c.updated_at") > F.col("o.updated_at"))
-
-    def version(side: str, valid_to):
-        return F.struct(
-            *[F.col(f"{side}.{k}").alias(k) for k in SOURCE_COLUMNS],
-            F.col(f"{side}.updated_at" if side == "c" else "o.valid_from").alias("valid_from"),
-            valid_to.alias("valid_to"),
-        )
-
-    none_ts = F.lit(None).cast("timestamp")
-    kept_open = F.when(has_o & ~has_c, version("o", at)).when(newer, version("o", F.col("c.updated_at"))).when(
-        has_o, version("o", none_ts)
-    )
-    opened = F.when(~has_o & has_c, version("c", none_ts)).when(newer, version("c", none_ts))
-    rows = j.select(F.explode(F.array(kept_open, opened)).alias("v")).filter(F.col("v").isNotNull()).select("v.*")
-    return closed.select(*HISTORY_COLUMNS).unionByName(rows.select(*HISTORY_COLUMNS))
+    known, delivered = F.col("o.subscription_id").isNotNull(), F.col("c.subscription_id").isNotNull()
+    is_open = known & F.col("o.valid_to").isNull()
+    opens = delivered & (~is_open | (F.col("c.updated_at") > F.col("o.updated_at")))
+    last = F.greatest("o.valid_from", "o.valid_to")
+    start = F.when(last >= F.col("c.updated_at"), at).otherwise(F.col("c.updated_at"))
+    end = F.when(is_open & opens, start).when(is_open & ~delivered, at).otherwise(F.col("o.valid_to"))
+
+    def version(side: str, valid_from, valid_to, is_latest):
+        values = [F.col(f"{side}.{k}").alias(k) for k in SOURCE_COLUMNS]
+        return F.struct(*values, valid_from.alias("valid_from"), valid_to.alias("valid_to"), is_latest.alias("is_latest"))
+
+    before = F.when(known, version("o", F.col("o.valid_from"), end, ~opens))
+    opened = F.when(opens, version("c", start, F.lit(None).cast("timestamp"), F.lit(True)))
+    return j.select(F.explode(F.array(before, opened)).alias("v")).filter(F.col("v").isNotNull()).select("v.*")
 
 
 def as_of(history: DataFrame, instant: dt.datetime | F.Column) -> DataFrame:

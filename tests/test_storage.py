@@ -124,7 +124,7 @@ def _extract(spark, at, rows):
 
 
 def test_history_closes_changed_and_deleted_versions(spark, tmp_path):
-    from mrrflow.plans.storage import history_schema, snapshot_history
+    from mrrflow.plans.storage import snapshot_history, stored_history
 
     # Two made-up extracts: s1 changes, s2 disappears, s3 appears.
     first = [
@@ -147,11 +147,7 @@ def test_history_closes_changed_and_deleted_versions(spark, tmp_path):
     ]
     again = snapshot_history(spark, extracts, root)
     assert again.count() == 4
-    same_time = _extract(spark, ts(2, 3), [("s1", "A", "pro", "active", ts(1, 1), ts(1, 31), "149", ts(1, 15))])
-    assert hist.apply_extract(history, same_time.drop("extracted_at"), ts(2, 3)).filter(
-        F.col("subscription_id") == "s1"
-    ).count() == 2
-    empty = spark.createDataFrame([], history_schema())
+    empty = stored_history(spark, root, -1)
     assert hist.apply_extract(empty, _extract(spark, ts(1, 2), first).drop("extracted_at"), ts(1, 2)).count() == 2
     assert {r.subscription_id for r in hist.as_of(history, ts(1, 10)).collect()} == {"s1", "s2"}
     changes = hist.change_log(history).collect()
@@ -160,6 +156,29 @@ def test_history_closes_changed_and_deleted_versions(spark, tmp_path):
     ]
 
 
+def test_history_of_returning_subscriptions_never_overlaps(spark, tmp_path):
+    from mrrflow.plans.storage import snapshot_history
+
+    def row(subscription, mrr, updated_at):
+        return (subscription, "A", "pro", "active", ts(1, 1), None, mrr, updated_at)
+
+    # Made-up extracts: s1 leaves and returns unchanged, then changes; s2's new price has an old time stamp.
+    extracts = _extract(spark, ts(1, 2), [row("s1", "49", ts(1, 1)), row("s2", "49", ts(1, 2))])
+    extracts = extracts.unionByName(_extract(spark, ts(1, 3), [row("s2", "59", ts(1, 2))]))
+    extracts = extracts.unionByName(_extract(spark, ts(1, 4), [row("s1", "49", ts(1, 1)), row("s2", "69", ts(1, 1))]))
+    stopped = str(tmp_path / "stopped")
+    assert snapshot_history(spark, extracts, stopped).count() == 3
+    extracts = extracts.unionByName(_extract(spark, ts(1, 6), [row("s1", "59", ts(1, 3)), row("s2", "49", ts(1, 2))]))
+    for root in (stopped, str(tmp_path / "whole")):
+        got = sorted(((r.subscription_id, r.valid_from, r.valid_to) for r in snapshot_history(spark, extracts, root).collect()))
+        assert got == [
+            ("s1", ts(1, 1), ts(1, 3)),
+            ("s1", ts(1, 4), ts(1, 6)),
+            ("s1", ts(1, 6), None),
+            ("s2", ts(1, 2), None),
+        ]
+
+
 def test_freshness_grades(spark):
     checked = dt.datetime(2024, 1, 2, 0, 0)
     rows = []
