@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from mrrflow.operators import attribution as attr
-from mrrflow.operators import marketing, staging
+from mrrflow.operators import marketing, paths, staging
 from mrrflow.plans.build import Build
 from mrrflow.plans.reference_sql import ATTRIBUTION_CTES, STAGING_CTES, STATE_CTES, with_ctes
 from mrrflow.session import new_workspace
@@ -156,6 +156,13 @@ FROM numbered n LEFT JOIN best b ON b.transaction_id = n.transaction_id""",
 )
 
 
+def channel_removal_attribution(spark: SparkSession, feeds_dir: str, settings: Settings = REPORTING_CLOSE) -> DataFrame:
+    """Buyers shared out among traffic sources by how much conversion would fall without each."""
+    build = Build(spark, feeds_dir, settings)
+    hits = paths.path_hits(build.stg_web_events, build.first_purchases)
+    return paths.source_removal(publish_table(hits, new_workspace(spark, "source_removal") + "/hits"))
+
+
 def attribution_lookback_sensitivity(
     spark: SparkSession, feeds_dir: str, settings: Settings = REPORTING_CLOSE
 ) -> DataFrame:
