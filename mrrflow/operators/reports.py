@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from mrrflow.functions import month_start, months_between_starts, ratio
 from mrrflow.operators.kpis import mrr_delta
+from mrrflow.operators.state import winner_order
 
 
 def _status_change():
@@ -298,29 +299,25 @@ def trial_cohort_conversion(life: DataFrame, window_days: int = 30) -> DataFrame
     )
 
 
-def competing_terms(expanded: DataFrame, days: DataFrame) -> DataFrame:
-    """Customer-days covered by two or more eligible versions, with the state's winner."""
-    counts = (
+def competing_terms(expanded: DataFrame) -> DataFrame:
+    """Customer-days covered by two or more eligible versions, with the one that wins the day."""
+    order = [c.alias(f"_{i}") for i, c in enumerate(winner_order())]
+    return (
         expanded.groupBy("customer_id", "date")
         .agg(
             F.count(F.lit(1)).alias("covering_versions"),
             F.count_distinct("subscription_id").alias("covering_subscriptions"),
+            F.max(F.struct(*order, "subscription_id", "status")).alias("winner"),
         )
         .filter(F.col("covering_versions") >= 2)
-    )
-    winners = days.select(
-        "customer_id",
-        "date",
-        F.col("subscription_id").alias("winning_subscription_id"),
-        F.col("status").alias("winning_status"),
-    )
-    return counts.join(winners, [counts["customer_id"].eqNullSafe(winners["customer_id"]), counts["date"] == winners["date"]]).select(
-        counts["customer_id"],
-        counts["date"],
-        "covering_versions",
-        "covering_subscriptions",
-        "winning_subscription_id",
-        "winning_status",
+        .select(
+            "customer_id",
+            "date",
+            "covering_versions",
+            "covering_subscriptions",
+            F.col("winner.subscription_id").alias("winning_subscription_id"),
+            F.col("winner.status").alias("winning_status"),
+        )
     )
 
 

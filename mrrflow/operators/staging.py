@@ -29,6 +29,21 @@ STAGED_SUBSCRIPTION_COLUMNS = SUBSCRIPTION_VERSION_KEY + (
 EVENT_KEY = ("event_timestamp", "user_id", "event_name", "utm_source", "utm_medium", "utm_campaign")
 
 
+def _with_days(versions: DataFrame, tz: str) -> DataFrame:
+    return versions.select(
+        *SUBSCRIPTION_VERSION_KEY,
+        "updated_at",
+        local_date(F.col("current_term_start"), tz).alias("current_term_start_date"),
+        local_date(F.col("current_term_end"), tz).alias("current_term_end_date"),
+        local_date(F.col("updated_at"), tz).alias("updated_date"),
+    )
+
+
+def normalize_subscriptions(raw: DataFrame, tz: str = "UTC") -> DataFrame:
+    """Subscription versions as written, repeats included, with lower-cased status and days in ``tz``."""
+    return _with_days(raw.filter(F.col("subscription_id").isNotNull()).withColumn("status", F.lower("status")), tz)
+
+
 def stage_subscriptions(raw: DataFrame, tz: str = "UTC") -> DataFrame:
     """One row per subscription version, with the latest ``updated_at`` that wrote it.
 
@@ -41,13 +56,7 @@ def stage_subscriptions(raw: DataFrame, tz: str = "UTC") -> DataFrame:
         .groupBy(*SUBSCRIPTION_VERSION_KEY)
         .agg(F.max("updated_at").alias("updated_at"))
     )
-    return versions.select(
-        *SUBSCRIPTION_VERSION_KEY,
-        "updated_at",
-        local_date(F.col("current_term_start"), tz).alias("current_term_start_date"),
-        local_date(F.col("current_term_end"), tz).alias("current_term_end_date"),
-        local_date(F.col("updated_at"), tz).alias("updated_date"),
-    )
+    return _with_days(versions, tz)
 
 
 def stage_transactions(raw: DataFrame, tz: str = "UTC") -> DataFrame:

@@ -47,19 +47,20 @@ def earliest_term_start(staged: DataFrame):
 def clip_terms(staged: DataFrame, start, as_of) -> DataFrame:
     """Versions that overlap [start, as_of], with ``valid_from``/``valid_to`` clamped to it.
 
-    A NULL term start, a start after ``as_of`` or an end before ``start`` is
+    Without ``start`` terms begin where they begin.  A NULL term start, a start after ``as_of`` or an end before ``start`` is
     not eligible; an open term runs to ``as_of``.  ``start``/``as_of`` may be
     dates or columns.
     """
-    start_c = start if isinstance(start, Column) else F.lit(start)
+    first = F.col("current_term_start_date")
+    start_c = first if start is None else start if isinstance(start, Column) else F.lit(start)
     as_of_c = as_of if isinstance(as_of, Column) else F.lit(as_of)
     end = F.coalesce(F.col("current_term_end_date"), as_of_c)
     eligible = staged.filter(
-        F.col("current_term_start_date").isNotNull()
-        & (F.col("current_term_start_date") <= as_of_c)
+        first.isNotNull()
+        & (first <= as_of_c)
         & (end >= start_c)
     )
-    return eligible.withColumn("valid_from", F.greatest(F.col("current_term_start_date"), start_c)).withColumn(
+    return eligible.withColumn("valid_from", F.greatest(first, start_c)).withColumn(
         "valid_to", F.least(end, as_of_c)
     )
 
@@ -108,13 +109,15 @@ def resolve_customer_days(expanded: DataFrame) -> DataFrame:
 
 
 def customer_days(staged: DataFrame, as_of: dt.date, start: dt.date | None = None) -> DataFrame:
-    """Build end-of-day state from staged versions over [start, as_of].
+    """Build end-of-day state from staged versions over [start, as_of], or over all days up to ``as_of``."""
+    return resolve_customer_days(expand_terms(clip_terms(staged, start, as_of)))
+
 
-    ``start`` defaults to the earliest staged term start.  A staged relation
-    with no term start at all yields an empty state.
+def customer_days_as_known(versions: DataFrame, as_of: dt.date) -> DataFrame:
+    """End-of-day state in which each day rests only on ``versions`` written by that day.
+
+    ``versions`` are normalized but not de-duplicated, for a repeated version is known
+    from its first writing on.  Days that no version covered yet have no row.
     """
-    if start is None:
-        start = earliest_term_start(staged)
-    if start is None:
-        return expand_terms(clip_terms(staged.limit(0), as_of, as_of)).transform(resolve_customer_days)
-    return resolve_customer_days(expand_terms(clip_terms(staged, start, as_of)))
+    clipped = clip_terms(versions, None, as_of)
+    return resolve_customer_days(expand_terms(clipped.withColumn("valid_from", F.greatest("valid_from", "updated_date"))))

@@ -10,27 +10,12 @@ import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from mrrflow.functions import local_date
 from mrrflow.operators import attribution as attr
 from mrrflow.operators import kpis, lifecycle, staging, state
 from mrrflow.settings import REPORTING_CLOSE, Settings
 from mrrflow.sources.feeds import Feeds
-
-
-def earliest_raw_term_start(raw_subscriptions: DataFrame, tz: str = "UTC"):
-    """Smallest term start day among raw versions that staging keeps.
-
-    De-duplication never changes a minimum, so this scans one column of the
-    raw feed instead of staging it.
-    """
-    row = (
-        raw_subscriptions.filter(F.col("subscription_id").isNotNull())
-        .agg(F.min(local_date(F.col("current_term_start"), tz)))
-        .first()
-    )
-    return row[0]
+from mrrflow.sources.tables import publish_table
 
 
 class Build:
@@ -41,6 +26,12 @@ class Build:
         self.feeds = Feeds(spark, feeds_dir)
         self.settings = settings
 
+    def store(self, root: str, *relations: str) -> Build:
+        """Write ``relations`` under ``root``, in this order; what is built from them later reads the stored ones."""
+        for name in relations:
+            setattr(self, name, publish_table(getattr(self, name), f"{root}/{name}"))
+        return self
+
     @property
     def tz(self) -> str:
         return self.settings.reporting_timezone
@@ -74,18 +65,20 @@ class Build:
         """``hits`` with repeated ones kept, for jobs whose result repeats cannot change."""
         return staging.flag_paid_traffic(staging.normalize_web_events(self.feeds.web_events(), self.tz))
 
-    @cached_property
-    def state_start(self):
-        return earliest_raw_term_start(self.feeds.subscriptions(), self.tz)
-
     @cached_property
     def customer_days(self) -> DataFrame:
-        return state.customer_days(self.stg_subscriptions, self.as_of, self.state_start)
+        return state.customer_days(self.stg_subscriptions, self.as_of)
 
     @cached_property
     def lifecycle(self) -> DataFrame:
         return lifecycle.lifecycle(self.customer_days, self.settings.reactivation_window_days)
 
+    @cached_property
+    def known_lifecycle(self) -> DataFrame:
+        """The lifecycle as each day's records told it, for models that may not look ahead."""
+        versions = staging.normalize_subscriptions(self.feeds.subscriptions(), self.tz)
+        return lifecycle.lifecycle(state.customer_days_as_known(versions, self.as_of), self.settings.reactivation_window_days)
+
     @cached_property
     def first_purchases(self) -> DataFrame:
         return attr.first_purchase(self.stg_transactions, self.tz)

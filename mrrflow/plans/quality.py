@@ -234,7 +234,17 @@ def _declared_accepted_columns(spark: SparkSession) -> DataFrame:
 
 def data_quality_suite(spark: SparkSession, feeds_dir: str, settings: Settings = REPORTING_CLOSE) -> DataFrame:
     """Every declared check over staged and built relations, with pass, warn or error."""
-    return quality_suite(Build(spark, feeds_dir, settings))
+    build = Build(spark, feeds_dir, settings).store(
+        new_workspace(spark, "data_quality"),
+        "stg_subscriptions",
+        "stg_transactions",
+        "stg_web_events",
+        "stg_marketing_spend",
+        "customer_days",
+        "lifecycle",
+        "attribution",
+    )
+    return quality_suite(build)
 
 
 def staging_checks(stored: dict[str, DataFrame]) -> DataFrame:

@@ -95,7 +95,7 @@ def test_churn_model_ranks_june_churners(spark, build):
 
 
 def test_trial_model_no_worse_than_base_rate(spark, build):
-    rows = models.trial_starts_with_features(build.lifecycle, build.feeds.customers(), build.hits)
+    rows = models.trial_starts_with_features(build.lifecycle, build.known_lifecycle, build.feeds.customers(), build.hits)
     train_rate = rows.filter(F.col("trial_date") < dt.date(2026, 4, 1)).agg(F.avg("label")).first()[0]
     scored = analytics.trial_conversion_model(spark, build.feeds.location)
     held = rows.filter(F.col("trial_date").between(dt.date(2026, 5, 1), dt.date(2026, 5, 31))).select(
@@ -179,3 +179,22 @@ def test_trial_rings_rank_above_ordinary_accounts(spark):
     # Nothing to learn from: no trial is over yet.
     unknown = models.trial_abuse_scores(signals.filter("judged_trials = 0")).collect()
     assert [r.risk_score for r in unknown] == [None, None]
+
+
+def test_features_ignore_versions_written_later(spark):
+    from fixtures import SUBSCRIPTION_ROWS, d, subscriptions_df, ts
+    from mrrflow.operators import lifecycle, staging, state
+
+    def features(rows):
+        known = state.customer_days_as_known(staging.normalize_subscriptions(subscriptions_df(spark, rows)), d(1, 12))
+        days = models.customer_day_features(lifecycle.lifecycle(known)).filter("date < '2024-01-08'")
+        return {tuple(r) for r in days.select("customer_id", "date", *models._state_features(days)).collect()}
+
+    # Made-up later records: one repeats an old version, the others change what was true on earlier days.
+    later = [
+        SUBSCRIPTION_ROWS[1][:7] + (ts(1, 8),),
+        ("s1", "A", "team", "active", ts(1, 1), ts(1, 9), 999, ts(1, 8)),
+        ("s9", "B", "pro", "active", ts(1, 1), None, 99, ts(1, 9)),
+    ]
+    before = features(SUBSCRIPTION_ROWS)
+    assert before and features(SUBSCRIPTION_ROWS + later) == before
