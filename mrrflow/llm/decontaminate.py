@@ -1,15 +1,18 @@
 """Finding benchmark items in training texts, also when their numbers, names or units were changed.
 
 Texts are brought to a template: numbers, units after numbers and names become
-typed placeholders, other words are lower-cased, punctuation goes.  Windows of
-template words are hash-joined with those of the benchmark.  An item counts as
+typed placeholders, other words are lower-cased, punctuation goes.  A capital that
+opens a sentence may begin a name or not, so windows with one are read both ways.
+Windows of template words are hash-joined with those of the benchmark; an item
+shorter than a window is one window of its own length.  An item counts as
 leaked when a text follows it, at one alignment, over as many windows as a
 passage of ``PASSAGE`` words has (or the whole item, if shorter), and the changed
 slots are consistent: one name always stands for the same other name.
 
-Defined results: NULL or empty texts and items match nothing; items of fewer than
-``WINDOW`` template words are too short to tell from chance and match nothing;
-repeated items each match; empty tables give an empty result.
+Defined results: NULL or empty texts and items match nothing; a passage with fewer
+than ``SAME_WORDS`` words equal in text and item is no leak, since placeholders alone
+match by chance, so items of fewer words match nothing; repeated items each match;
+empty tables give an empty result.
 """
 
 from __future__ import annotations
@@ -23,6 +26,7 @@ from mrrflow.sources.tables import publish_table
 
 WINDOW = 8
 PASSAGE = 13
+SAME_WORDS = 3
 # Tables of up to this many rows (of a few numbers each) are broadcast; larger ones are joined by a shuffle.
 BROADCAST_ROWS = 1_000_000
 
@@ -32,27 +36,56 @@ UNITS = (
     "litres liter liters second seconds minute minutes hour hours day days week weeks month months year years dollar "
     "dollars euro euros cent cents percent degrees mph kmh"
 ).split()
-NAME, NUMBER, UNIT = "\x02", "\x03", "\x04"
+OPENING, NAME, NUMBER, UNIT = "\x01", "\x02", "\x03", "\x04"
+# Words that begin no name, with or without a capital.
+NO_NAMES = (
+    "an the this that these those and or but if when while after before because since although as at by for from in into of "
+    "on to with is are was were do does did can could should would has have had he she it we they you his her its our their "
+    "your my what which who whom whose where why how there here then each every all some no not"
+).split()
+NAME_START = rf"(?!(?:{'|'.join(w.capitalize() for w in NO_NAMES)})(?![\p{{L}}\p{{N}}]))\p{{Lu}}\p{{Ll}}"
 
 
 def plain_words(text: Column) -> Column:
-    """The words of a text joined by single spaces; ``\\x01`` marks a capital that only starts a sentence."""
+    """The words of a text joined by single spaces; ``OPENING`` marks a capital that may only start a sentence."""
     body = F.regexp_replace(text_or_empty(text), r"[\x01-\x04]", " ")
-    marked = F.regexp_replace(body, r"(^\P{L}*|[.!?:]\P{L}*\s|\n\P{L}*)(\p{Lu})", "$1\x01$2")
+    start = r"(^\P{L}*+|[.!?:][^\p{L}\s]*+\s\P{L}*+|\n\P{L}*+)"
+    marked = F.regexp_replace(body, rf"{start}({NAME_START})", f"$1{OPENING}$2")
     return F.trim(F.regexp_replace(marked, r"(?:[^\p{L}\p{N}\x01.,]|[.,](?!\p{N})|(?<!\p{N})[.,])+", " "))
 
 
 def template(plain: Column) -> Column:
-    """``plain_words`` with typed placeholders, word for word."""
-    named = F.regexp_replace(plain, r"(?<![^ ])\p{Lu}\p{Ll}[^ ]*", NAME)
+    """``plain_words`` with typed placeholders, word for word; words marked ``OPENING`` stay marked."""
+    named = F.regexp_replace(plain, rf"(?<![^ ]){NAME_START}[^ ]*", NAME)
     measured = F.regexp_replace(named, rf"(?<![^ ])\p{{N}}[^ ]* (?:{'|'.join(UNITS)})(?![^ ])", f"{NUMBER} {UNIT}")
-    return F.lower(F.replace(F.regexp_replace(measured, r"(?<![^ ])\p{N}[^ ]*", NUMBER), F.lit("\x01"), F.lit("")))
+    return F.lower(F.regexp_replace(measured, r"(?<![^ ])\p{N}[^ ]*", NUMBER))
+
+
+def window_hashes(templated: Column, size: int) -> Column:
+    """``at`` and a 64-bit ``hash`` of each window of ``size`` template words.
+
+    Windows with words marked ``OPENING`` are there twice: with the words themselves, and with names in their place.
+    """
+
+    def hashed(t: Column) -> Column:
+        return F.transform(F.split(t, " "), lambda w: F.xxhash64(w))
 
+    def window(h: Column, i: Column) -> Column:
+        return F.struct(i.alias("at"), F.xxhash64(*[F.get(h, i + k) for k in range(size)]).alias("hash"))
 
-def window_hashes(templated: Column) -> Column:
-    """A 64-bit hash of each window of template words, by start."""
-    hashed = F.transform(F.split(templated, " "), lambda w: F.xxhash64(w))
-    return let(hashed, lambda h: windows(h, WINDOW, lambda i: F.xxhash64(*[F.get(h, i + k) for k in range(WINDOW)])))
+    def with_names(names: Column, opening: Column) -> Column:
+        last = F.size(names) - size
+        near = F.transform(opening, lambda i: F.sequence(F.greatest(i - size + 1, F.lit(0)), F.least(i, last)))
+        starts = F.when(last >= 0, F.array_distinct(F.flatten(near))).otherwise(F.array().cast("array<int>"))
+        return F.transform(starts, lambda i: window(names, i))
+
+    def both(words: Column, names: Column) -> Column:
+        opening = F.filter(F.sequence(F.lit(0), F.size(words) - 1), lambda i: F.get(words, i) != F.get(names, i))
+        return F.concat(windows(words, size, lambda i: window(words, i)), with_names(names, opening))
+
+    as_words = hashed(F.replace(templated, F.lit(OPENING), F.lit("")))
+    as_names = hashed(F.regexp_replace(templated, f"{OPENING}[^ ]*", NAME))
+    return let(as_words, lambda w: let(as_names, lambda n: both(w, n)))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -63,23 +96,29 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", te
     spark = docs.sparkSession
     plain = plain_words(F.col("text"))
     items = benchmark.select("item_id", plain.alias("item_plain")).withColumn("item_template", template(F.col("item_plain")))
+    n_words = F.size(F.split("item_template", " "))
+    by_size = F.lit(None)
+    for size in range(SAME_WORDS, WINDOW + 1):
+        by_size = F.when(F.least(n_words, F.lit(WINDOW)) == size, window_hashes(F.col("item_template"), size)).otherwise(by_size)
     item_windows = items.select(
         "item_id",
-        (F.size(F.split("item_template", " ")) - WINDOW + 1).alias("item_windows"),
-        F.posexplode(window_hashes(F.col("item_template"))).alias("item_at", "hash"),
+        F.least(n_words, F.lit(WINDOW)).alias("size"),
+        F.greatest(n_words - WINDOW + 1, F.lit(1)).alias("item_windows"),
+        F.inline(by_size).alias("item_at", "hash"),
     )
     item_windows = publish_table(item_windows, new_workspace(spark, "benchmark-windows"))
+    sizes = [r["size"] for r in item_windows.select("size").distinct().collect()] or [WINDOW]
 
-    doc_windows = docs.select(
-        F.col(doc_id).alias("doc"), F.posexplode(window_hashes(template(plain_words(F.col(text))))).alias("at", "hash")
-    )
+    templated = template(plain_words(F.col(text)))
+    hashes = let(templated, lambda t: F.concat(*[window_hashes(t, size) for size in sizes]))
+    doc_windows = docs.select(F.col(doc_id).alias("doc"), F.inline(hashes).alias("at", "hash"))
     shared = doc_windows.join(_broadcast_if_small(item_windows), "hash")
     aligned = (
         shared.groupBy("doc", "item_id", (F.col("at") - F.col("item_at")).alias("shift"))
         .agg(
-            F.count(F.lit(1)).alias("n_windows"),
+            F.count_distinct("item_at").alias("n_windows"),
             F.min("item_at").alias("first"),
-            F.max("item_at").alias("last"),
+            (F.max("item_at") + F.max("size") - 1).alias("last"),
             F.max("item_windows").alias("item_windows"),
         )
         .where(F.col("n_windows") >= F.least(F.lit(PASSAGE - WINDOW + 1), F.col("item_windows")))
@@ -98,16 +137,22 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", te
 
 
 def _consistent_slots(plain: Column, item_plain: Column, item_template: Column) -> Column:
-    """Whether the item's slot values and the text's map one to one over the shared passage."""
+    """Whether the item's slot values and the text's map one to one over the shared passage, and enough words are equal."""
 
     def pairs(doc: Column, item: Column, slots: Column) -> Column:
-        inside = F.sequence(F.col("first"), F.col("last") + WINDOW - 1)
-        typed = F.filter(inside, lambda i: F.get(slots, i).isin(NAME, NUMBER))
-        return F.transform(typed, lambda i: F.struct(F.get(item, i).alias("item"), F.get(doc, i + F.col("shift")).alias("doc")))
+        return F.transform(
+            F.sequence(F.col("first"), F.col("last")),
+            lambda i: F.struct(
+                F.get(slots, i).alias("slot"), F.get(item, i).alias("item"), F.get(doc, i + F.col("shift")).alias("doc")
+            ),
+        )
+
+    def split(words: Column) -> Column:
+        return F.split(F.lower(F.replace(words, F.lit(OPENING), F.lit(""))), " ")
 
     found = let(
-        F.split(plain, " "),
-        lambda doc: let(F.split(item_plain, " "), lambda item: let(F.split(item_template, " "), lambda t: pairs(doc, item, t))),
+        split(plain),
+        lambda doc: let(split(item_plain), lambda item: let(F.split(item_template, " "), lambda t: pairs(doc, item, t))),
     )
 
     def one_to_one(p: Column) -> Column:
@@ -116,7 +161,12 @@ def _consistent_slots(plain: Column, item_plain: Column, item_template: Column)
             F.size(F.array_distinct(F.transform(p, lambda x: x["doc"]))) == both
         )
 
-    return let(found, one_to_one)
+    def consistent(p: Column) -> Column:
+        typed = F.filter(p, lambda x: x["slot"].isin(NAME, NUMBER) | x["slot"].startswith(OPENING))
+        same = F.size(F.filter(p, lambda x: x["item"] == x["doc"]))
+        return (same >= SAME_WORDS) & let(F.transform(typed, lambda x: F.struct(x["item"], x["doc"])), one_to_one)
+
+    return let(found, consistent)
 
 
 def _broadcast_if_small(df: DataFrame) -> DataFrame:

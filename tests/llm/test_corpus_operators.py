@@ -255,6 +255,28 @@ def test_leaks_are_found_with_changed_names_and_numbers(spark, docs, no_docs):
     assert decontaminate.find_leaks(no_docs, bench).count() == 0
 
 
+def test_short_items_are_found_wherever_they_stand(spark):
+    items = [  # made-up questions
+        (1, "What gas do plants take in from the air around them?"),
+        (2, "Maria walked to the old market with her brother before noon on Sunday."),
+        (3, "Which river runs through Vienna?"),
+        (4, "Who is Maria?"),
+        (5, "Plants need light and water to grow well."),
+    ]
+    texts = [
+        (1, 'The card said: "What gas do plants take in from the air around them?" Nobody knew.'),
+        (2, "It rained. Joe walked to the old market with her brother before noon on Sunday. Then it stopped."),
+        (3, "They were asked which river runs through Vienna and went home."),
+        (4, "Nobody could say who is Joe."),
+        (5, "We learned that plants need light and water to grow well."),
+        (6, "Which river runs past Vienna?"),
+        (7, "Ask her: who is Maria?"),
+    ]
+    bench = spark.createDataFrame(items, "item_id long, text string")
+    found = decontaminate.find_leaks(spark.createDataFrame(texts, "doc_id long, text string"), bench).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(1, 1), (2, 2), (3, 3), (5, 5), (7, 4)}
+
+
 def test_urls_follow_the_longest_rule(spark):
     expected = {
         "http://a.Example.NET/en/1": ("example.net/en/", "allow"),
