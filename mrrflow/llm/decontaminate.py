@@ -6,8 +6,9 @@ opens a sentence may begin a name or not, so windows with one are read both ways
 Windows of template words are hash-joined with those of the benchmark; an item
 shorter than a window is one window of its own length.  An item counts as
 leaked when a text follows it, at one alignment, over as many windows as a
-passage of ``PASSAGE`` words has (or the whole item, if shorter), and the changed
-slots are consistent: one name always stands for the same other name.
+passage of ``PASSAGE`` words has (or the whole item, if shorter), and changed names
+are consistent: one name always stands for the same other name.  Numbers may change
+independently of each other, as equal ones often part when a question gets new values.
 
 Defined results: NULL or empty texts and items match nothing; a passage with fewer
 than ``SAME_WORDS`` words equal in text and item is no leak, since placeholders alone
@@ -131,13 +132,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", te
     compared = (
         texts.join(_broadcast_if_small(aligned), "doc")
         .join(items, "item_id")
-        .where(_consistent_slots(F.col("plain"), F.col("item_plain"), F.col("item_template")))
+        .where(_consistent_names(F.col("plain"), F.col("item_plain"), F.col("item_template")))
     )
     return compared.groupBy(F.col("doc").alias(doc_id), "item_id").agg(F.max("n_windows").alias("n_windows"))
 
 
-def _consistent_slots(plain: Column, item_plain: Column, item_template: Column) -> Column:
-    """Whether the item's slot values and the text's map one to one over the shared passage, and enough words are equal."""
+def _consistent_names(plain: Column, item_plain: Column, item_template: Column) -> Column:
+    """Whether the item's names and the text's map one to one over the shared passage, and enough words are equal."""
 
     def pairs(doc: Column, item: Column, slots: Column) -> Column:
         return F.transform(
@@ -162,9 +163,9 @@ def _consistent_slots(plain: Column, item_plain: Column, item_template: Column)
         )
 
     def consistent(p: Column) -> Column:
-        typed = F.filter(p, lambda x: x["slot"].isin(NAME, NUMBER) | x["slot"].startswith(OPENING))
+        names = F.filter(p, lambda x: (x["slot"] == NAME) | x["slot"].startswith(OPENING))
         same = F.size(F.filter(p, lambda x: x["item"] == x["doc"]))
-        return (same >= SAME_WORDS) & let(F.transform(typed, lambda x: F.struct(x["item"], x["doc"])), one_to_one)
+        return (same >= SAME_WORDS) & let(F.transform(names, lambda x: F.struct(x["item"], x["doc"])), one_to_one)
 
     return let(found, consistent)
 

@@ -277,6 +277,15 @@ def test_short_items_are_found_wherever_they_stand(spark):
     assert {(r.doc_id, r.item_id) for r in found} == {(1, 1), (2, 2), (3, 3), (5, 5), (7, 4)}
 
 
+def test_numbers_of_a_leaked_item_change_independently(spark):
+    question = "The shop on the corner sold {} pens and {} books today, so how many things did it sell?"
+    schema = "{} long, text string"
+    bench = spark.createDataFrame([(1, question.format(3, 5)), (2, question.format(2, 2).replace("pens", "cups"))], schema.format("item_id"))
+    texts = [(1, question.format(4, 4)), (2, question.format(3, 5).replace("pens", "cups"))]
+    found = decontaminate.find_leaks(spark.createDataFrame(texts, schema.format("doc_id")), bench).collect()
+    assert {(r.doc_id, r.item_id) for r in found} >= {(1, 1), (2, 2)}
+
+
 def test_urls_follow_the_longest_rule(spark):
     expected = {
         "http://a.Example.NET/en/1": ("example.net/en/", "allow"),
