@@ -152,7 +152,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, teaches: Column, max_exampl
     """Learn ``labels.toxic`` (0 or 1) from at most about ``max_examples`` labelled texts where ``teaches`` holds."""
     sample = boosting.labelled_sample(docs.select("doc_id", "text"), labels, "toxic", teaches, max_examples)
     # Copies of a text fall into the same half, so a lexicon is never tried on texts it was learned from.
-    sample = sample.select("text", "label", F.pmod(F.xxhash64(F.substring("text", 1, 200)), F.lit(2)).cast("int").alias("half"))
+    sample = sample.select("text", "label", F.pmod(F.xxhash64("text"), F.lit(2)).cast("int").alias("half"))
     lexicons = learn_lexicons(sample)
 
     @F.pandas_udf("array<double>")

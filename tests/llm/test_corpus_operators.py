@@ -198,6 +198,22 @@ def test_classifiers_learn_on_held_out_rows(spark, docs, no_docs):
     assert untaught.score(["x", None]).tolist() == [0.5, 0.5]
 
 
+def test_toxicity_is_learned_from_texts_with_one_header(spark):
+    rng = random.Random(9)
+    header = "Home News Contact Imprint " * 10
+    rows = []
+    for i in range(300):  # made-up texts: insults mark toxic ones
+        words = sentence(rng, 60).split()
+        if i % 4 == 0:
+            words[10] = rng.choice(["blockhead", "nitwit", "dimwit"])
+        rows.append((i, header + " ".join(words), int(i % 4 == 0)))
+    frame = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit_toxicity(frame.select("doc_id", "text"), frame.select("doc_id", "toxic"), F.col("doc_id") % 3 != 1)
+    held = [(text, toxic) for i, text, toxic in rows if i % 3 == 1]
+    scores = model.score([text for text, _ in held])
+    assert sum((s > 0.7) == toxic for s, (_, toxic) in zip(scores, held)) > 0.95 * len(held)
+
+
 def test_flow_repeats_words_only_when_it_must():
     sent = mixing.route({("a",): 100, ("a", "b"): 100, ("b",): 10, ("c",): 50}, {"a": 150, "b": 100, "c": 75}, 2)
     assert sent == {("a",): 100, ("a", "b"): 140, ("b",): 10, ("c",): 75}
