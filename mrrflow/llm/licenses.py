@@ -1,9 +1,10 @@
 """Finding licence notices in texts: fixed phrases, and an exact set-similarity join with notice templates.
 
-A block of up to three adjacent lines matches a template when it holds at least
-``threshold`` of the template's distinct words.  The join finds every such block:
+A block of words in a row, ``ROOM`` times as long as a template, matches it when it holds at
+least ``threshold`` of the template's distinct words.  Line breaks don't matter, and the room is for
+comment signs and line numbers between the words.  The join finds every such block:
 
-* *frequency order*: words are ranked by how many lines of the corpus hold them;
+* *frequency order*: words are ranked by how many texts of the corpus hold them;
 * *prefix filter*: a block with ``k`` of a template's ``n`` words holds one of the ``n - k + 1`` rarest, so only
   those are joined on;
 * *length and position filters*: a pair is dropped when the words that remain after the joined one, on either side,
@@ -27,7 +28,7 @@ from mrrflow.sources.tables import publish_table
 
 NOT_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 THRESHOLD = 0.9
-BLOCK_LINES = 3
+ROOM = 2
 
 # Phrases that name a licence wherever their words stand in a row.
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
@@ -74,17 +75,26 @@ def phrase_starts(items: Column, phrase: str) -> Column:
     return F.when(spaced.contains(f" {phrase} "), every).otherwise(F.array().cast("array<int>"))
 
 
-def line_words(text: Column, vocabulary: list[str]) -> Column:
-    """Per line: its number of words, and which words of ``vocabulary`` it holds."""
+def words_needed(held: list[str], threshold: float) -> int:
+    return math.ceil(threshold * len(held) - 1e-9)
+
+
+def notice_words(items: Column, templates: list, vocabulary: list[str], threshold: float) -> Column:
+    """Place and word of everything in ``vocabulary``; empty for texts that hold too few words of every template."""
     known = F.array(*map(F.lit, vocabulary))
-    lines = F.filter(F.split(text, "\n"), lambda line: F.length(line) > 0)
-    return F.transform(
-        lines,
-        lambda line: let(
-            F.array_remove(F.split(line, NOT_WORD), ""),
-            lambda w: F.struct(F.size(w).alias("n"), F.array_intersect(w, known).alias("words")),
-        ),
+
+    def enough(held: Column) -> Column:
+        found = F.lit(False)
+        for _, words, _ in templates:
+            shared = F.size(F.array_intersect(held, F.array(*map(F.lit, words))))
+            found = found | (shared >= words_needed(words, threshold))
+        return found
+
+    placed = F.filter(
+        F.transform(items, lambda w, i: F.struct(i.alias("at"), w.alias("word"))), lambda x: x["word"].isin(vocabulary)
     )
+    none = F.array().cast("array<struct<at: int, word: string>>")
+    return F.when(let(F.array_intersect(items, known), enough), placed).otherwise(none)
 
 
 def find_licenses(
@@ -98,14 +108,15 @@ def find_licenses(
     0 without any match).
     """
     spark = docs.sparkSession
-    templates = [(label, sorted(set(notice.split()))) for label, notice in notices]
-    vocabulary = sorted({w for _, held in templates for w in held})
+    templates = [(label, sorted(set(notice.split())), ROOM * len(notice.split())) for label, notice in notices]
+    vocabulary = sorted({w for _, held, _ in templates for w in held})
     body = lower_ascii(text_or_empty(text))
 
     def summary(w: Column) -> Column:
         return F.struct(
             F.size(w).cast("long").alias("n_words"),
             *[phrase_starts(w, phrase).alias(f"at{i}") for i, phrase in enumerate(PHRASES)],
+            notice_words(w, templates, vocabulary, threshold).alias("placed"),
         )
 
     others = [c for c in docs.columns if c != text]
@@ -114,9 +125,8 @@ def find_licenses(
             F.monotonically_increasing_id().alias("row"),
             F.struct(F.lit(0).alias("_"), *others).alias("kept"),
             let(F.array_remove(F.split(body, NOT_WORD), ""), summary).alias("found"),
-            line_words(body, vocabulary).alias("lines"),
         ),
-        new_workspace(spark, "license-lines"),
+        new_workspace(spark, "license-words"),
     )
     matches = _matching_notices(scanned, templates, vocabulary, threshold)
 
@@ -141,52 +151,48 @@ def find_licenses(
 def _matching_notices(scanned: DataFrame, templates: list, vocabulary: list[str], threshold: float) -> DataFrame:
     """``row``, ``notice_labels`` and ``notice_score`` of every row with a matching block."""
     spark = scanned.sparkSession
-    lines = scanned.select("row", F.posexplode("lines").alias("at", "line"))
+    texts = scanned.select("row", F.col("found.placed").alias("placed")).where(F.size("placed") > 0)
     frequency = {
         r["word"]: r["count"]
-        for r in lines.select(F.explode("line.words").alias("word")).groupBy("word").count().collect()
+        for r in texts.select(F.explode(F.array_distinct("placed.word")).alias("word")).groupBy("word").count().collect()
     }  # at most one row per word of the notices
     ranked = sorted(vocabulary, key=lambda w: (frequency.get(w, 0), w))
     rank = {w: i + 1 for i, w in enumerate(ranked)}
 
     prefixes = []
-    for number, (label, held) in enumerate(templates):
+    for number, (label, held, span) in enumerate(templates):
         ranks = sorted(rank[w] for w in held)
-        need = math.ceil(threshold * len(ranks) - 1e-9)
+        need = words_needed(held, threshold)
         prefixes += [
             F.struct(
-                F.lit(r).alias("rank"), F.lit(number).alias("notice"), F.lit(label).alias("label"),
+                F.lit(r).alias("rank"), F.lit(number).alias("notice"), F.lit(label).alias("label"), F.lit(span).alias("span"),
                 F.lit(need).alias("need"), F.array(*map(F.lit, ranks)).alias("notice_ranks"),
             )
-            for place, r in enumerate(ranks[: len(ranks) - need + 1])
-            if len(ranks) - place >= need
+            for r in ranks[: len(ranks) - need + 1]
         ]
     notices = spark.range(1).select(F.inline(F.array(*prefixes)))
 
-    shortest = min(math.ceil(threshold * len(held) - 1e-9) for _, held in templates)
+    longest = max(span for _, _, span in templates)
     ranking = F.array(*map(F.lit, ranked))
-    blocks = scanned.select(
+    # A block starts at each word that a notice may hold.
+    near = F.filter(F.slice("placed", F.col("start") + 1, longest), lambda x: x["at"] < F.get("placed", F.col("start"))["at"] + longest)
+    blocks = texts.select("row", "placed", F.explode(F.sequence(F.lit(0), F.size("placed") - 1)).alias("start")).select(
         "row",
-        F.posexplode(
-            F.transform(
-                "lines",
-                lambda _, i: let(
-                    F.slice("lines", i + 1, BLOCK_LINES),
-                    lambda near: F.struct(
-                        F.aggregate(near, F.lit(0), lambda n, line: n + line["n"]).alias("n"),
-                        F.array_distinct(F.flatten(F.transform(near, lambda line: line["words"]))).alias("words"),
-                    ),
-                ),
-            )
-        ).alias("at", "block"),
-    ).where(F.size("block.words") >= shortest)
-    ranks = F.sort_array(F.transform("block.words", lambda w: F.array_position(ranking, w).cast("int")))
-    placed = blocks.select("row", "at", F.col("block.n").alias("n"), ranks.alias("ranks"))
+        F.transform(
+            near,
+            lambda x: F.struct(
+                (x["at"] - F.get("placed", F.col("start"))["at"]).alias("at"),
+                F.array_position(ranking, x["word"]).cast("int").alias("rank"),
+            ),
+        ).alias("block"),
+    )
     candidates = (
-        placed.select("*", F.posexplode("ranks").alias("place", "rank"))
+        blocks.withColumn("ranks", F.sort_array(F.array_distinct("block.rank")))
+        .select("*", F.posexplode("ranks").alias("place", "rank"))
         .join(F.broadcast(notices), "rank")  # as many rows as the notices have words, at most
-        .where((F.col("n") >= F.col("need")) & (F.size("ranks") - F.col("place") >= F.col("need")))
-        .withColumn("shared", F.size(F.array_intersect("ranks", "notice_ranks")))
+        .where(F.size("ranks") - F.col("place") >= F.col("need"))
+        .withColumn("within", F.filter("block", lambda x: x["at"] < F.col("span")))
+        .withColumn("shared", F.size(F.array_intersect("within.rank", "notice_ranks")))
         .where("shared >= need")
     )
     return candidates.groupBy("row").agg(

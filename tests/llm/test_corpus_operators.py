@@ -259,6 +259,19 @@ def test_licence_notices_are_found_where_brute_force_finds_them(spark, docs, no_
     assert licenses.find_licenses(docs).count() == docs.count() and licenses.find_licenses(no_docs).count() == 0
 
 
+def test_licence_notices_are_found_however_they_are_wrapped(spark):
+    header = (
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
+        "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."
+    ).split()
+    rows = [
+        (width, "import os\n" + "\n".join("# " + " ".join(header[i : i + width]) for i in range(0, len(header), width)))
+        for width in (1, 3, 12, 99)
+    ]
+    found = licenses.find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.license["labels"], r.license["score"]) for r in found} == {w: (["gpl-3"], 1.0) for w, _ in rows}
+
+
 def test_leaks_are_found_with_changed_names_and_numbers(spark, docs, no_docs):
     item = "Yesterday Alice bought 12 apples and 3 pears from the market near the river, and then Alice sold 5 km of rope."
     other = "Yesterday Bob bought 77 apples and 9 pears from the market near the river, and then {} sold 8 miles of rope."
