@@ -37,7 +37,7 @@ def statistics(text: str | None) -> list[float]:
     chars = character_counts(raw)
     lines = [line for line in raw.split(b"\n") if line.strip()]
     lengths = [len(w) for w in seen]
-    passages = Counter(zip(words[::5], words[1::5], words[2::5]))
+    passages = set(zip(words, words[1:], words[2:]))
     return [
         len(words),
         sum(lengths) / max(1, len(lengths)),
@@ -48,7 +48,7 @@ def statistics(text: str | None) -> list[float]:
         len(lines),
         len(set(lines)) / max(1, len(lines)),
         len(raw) / max(1, len(lines)),
-        len(passages) / max(1, len(words) // 5),
+        len(passages) / max(1, len(words) - 2),
         sum(map(bytes.__eq__, words, words[1:])) / n,
         chars[65:91].sum() / size,
         chars[48:58].sum() / size,

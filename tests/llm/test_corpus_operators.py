@@ -214,6 +214,14 @@ def test_toxicity_is_learned_from_texts_with_one_header(spark):
     assert sum((s > 0.7) == toxic for s, (_, toxic) in zip(scores, held)) > 0.95 * len(held)
 
 
+def test_repeated_passages_count_at_any_distance():
+    passage = [f"p{i}" for i in range(10)]
+    for gap in range(5):
+        text = " ".join([*passage, *(f"g{i}" for i in range(gap)), *passage])
+        windows = 18 + gap
+        assert quality_classifier.statistics(text)[9] == pytest.approx((windows - 8) / windows)
+
+
 def test_flow_repeats_words_only_when_it_must():
     sent = mixing.route({("a",): 100, ("a", "b"): 100, ("b",): 10, ("c",): 50}, {"a": 150, "b": 100, "c": 75}, 2)
     assert sent == {("a",): 100, ("a", "b"): 140, ("b",): 10, ("c",): 75}
