@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mrrflow.llm import decontaminate, language_model, licenses, mixing, quality_classifier, sharding, simhash, toxicity, url_filter
+from mrrflow.llm import decontaminate, language_model, licenses, mixing, packing, quality_classifier, ranked_search, sharding, simhash, toxicity, url_filter
 from mrrflow.llm import quality_rules as rules
 from mrrflow.session import new_workspace
 from mrrflow.sources.tables import publish_table
@@ -103,3 +103,15 @@ def score_language_model(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Every document's log10 probability; fold 0 of 10 is held out from learning."""
     scored = language_model.score_texts(table(spark, corpus_dir, "documents"), fold(10) != 0)
     return scored.select("doc_id", (~F.col("teaches")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def pack_sequences(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Every piece of every tokenized document, with its checksum and its place in a training sequence."""
+    pieces = packing.cut_documents(table(spark, corpus_dir, "documents"))
+    slim = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
+    return packing.pack(slim)
+
+
+def rank_for_benchmark(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """The ten documents nearest in wording to each benchmark item."""
+    return ranked_search.rank_documents(table(spark, corpus_dir, "documents"), table(spark, corpus_dir, "benchmark"))
