@@ -163,7 +163,8 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, effort: int = EFFORT) -> D
         return places.value.of(length.to_numpy(), number.to_numpy())
 
     place = place.asNondeterministic()  # evaluated once, not for each of its fields
-    found = numbered.join(counts.drop("_count"), ["_task", "length"]).withColumn("_place", place("length", F.col("_nth") + F.col("_before")))
+    counts = counts.drop("_count").hint("merge")  # its file is small for what it holds, too small a sign for a broadcast
+    found = numbered.join(counts, ["_task", "length"]).withColumn("_place", place("length", F.col("_nth") + F.col("_before")))
     return found.select(*pieces.columns, "_place.sequence_id", "_place.offset")
 
 
