@@ -3,13 +3,15 @@
 import datetime as dt
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from fixtures import SUBSCRIPTION_ROWS, d, subscriptions_df, ts
 from mrrflow.operators import history as hist
 from mrrflow.operators import incremental, quality, staging, state
 from mrrflow.sources.feeds import FEED_SCHEMAS
-from mrrflow.sources.tables import write_partitioned
+from mrrflow.sources.tables import sync_columns, write_partitioned
+from mrrflow.sources.versions import StoredTable
 
 LATE_TERM = ("s5", "B", "basic", "active", ts(1, 7), ts(1, 9), 49, ts(1, 10))
 
@@ -83,12 +85,77 @@ def test_refresh_brings_every_stored_day_to_the_current_columns(spark, tmp_path)
     write_partitioned(days.drop("plan_id").withColumn("retired", F.lit(1)), target, "date")
     staged = staging.stage_subscriptions(subscriptions_df(spark, SUBSCRIPTION_ROWS))
     incremental.refresh_customer_days(spark, target, staged, d(1, 10), 2, str(tmp_path / "work"))
-    stored = spark.read.parquet(target)
+    stored = incremental.state_table(spark, target).read()
     assert set(stored.columns) == set(state.STATE_COLUMNS)
     assert stored.where("date < '2024-01-08'").count() == days.where("date < '2024-01-08'").count()
     assert stored.where("date < '2024-01-08' AND plan_id IS NOT NULL").count() == 0
 
 
+def _failing(df, after):
+    """``df`` with a task that fails once some rows were written, as a lost cluster would."""
+
+    def rows(batches):
+        for i, batch in enumerate(batches):
+            if i >= after:
+                raise RuntimeError("stopped on purpose")
+            yield batch
+
+    return df.repartition(1).mapInArrow(rows, df.schema)
+
+
+@pytest.mark.parametrize("after", [0, 1])
+def test_a_stopped_rewrite_leaves_the_old_table(spark, tmp_path, monkeypatch, after):
+    """The column sync is stopped while files are written; the rerun equals a run that was never stopped."""
+    days = state.customer_days(staging.stage_subscriptions(subscriptions_df(spark, SUBSCRIPTION_ROWS)), d(1, 10))
+    staged = staging.stage_subscriptions(subscriptions_df(spark, SUBSCRIPTION_ROWS + [LATE_TERM]))
+    old = days.drop("plan_id").withColumn("retired", F.lit(1))
+    targets = [str(tmp_path / name) for name in ("stopped", "undisturbed")]
+    for target in targets:
+        write_partitioned(old, target, "date")
+    table = incremental.state_table(spark, targets[0])
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
+    monkeypatch.setattr(incremental, "sync_columns", lambda stored, schema: _failing(sync_columns(stored, schema), after))
+    with pytest.raises(Exception, match="stopped on purpose"):
+        incremental.refresh_customer_days(spark, targets[0], staged, d(1, 11), 2)
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    monkeypatch.undo()
+    assert table.read().count() == days.count() and "retired" in table.read().columns and not table.superseded()
+    for target in targets:
+        incremental.refresh_customer_days(spark, target, staged, d(1, 11), 2)
+    assert table.superseded() == [targets[0]]
+    got, expected = (sorted(map(tuple, incremental.state_table(spark, t).read().select(*state.STATE_COLUMNS).collect()), key=str) for t in targets)
+    assert got == expected and len(got) == 16
+
+
+def test_a_stopped_backfill_of_emptied_days_keeps_the_rest(spark, tmp_path, monkeypatch):
+    target = _stored_state(spark, tmp_path, SUBSCRIPTION_ROWS, d(1, 10))
+    table = incremental.state_table(spark, target)
+    before = table.read().count()
+    nothing = staging.stage_subscriptions(subscriptions_df(spark, []))
+    monkeypatch.setattr(StoredTable, "_name", lambda *_: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        incremental.backfill_range(spark, target, nothing, d(1, 3), d(1, 4))
+    monkeypatch.undo()
+    assert table.read().count() == before
+    for _ in range(2):
+        incremental.backfill_range(spark, target, nothing, d(1, 3), d(1, 4))
+        assert table.days() == {d(1, n) for n in (1, 2, 5, 6, 7, 10)}
+
+
+def test_a_first_build_that_is_stopped_leaves_no_table(spark, tmp_path, monkeypatch):
+    target = str(tmp_path / "new")
+    staged = staging.stage_subscriptions(subscriptions_df(spark, SUBSCRIPTION_ROWS))
+    build = state.customer_days
+    monkeypatch.setattr(state, "customer_days", lambda *a: _failing(build(*a), 0))
+    with pytest.raises(Exception, match="stopped on purpose"):
+        incremental.refresh_customer_days(spark, target, staged, d(1, 10))
+    monkeypatch.undo()
+    table = incremental.state_table(spark, target)
+    assert not table.exists() and not table.days()
+    incremental.refresh_customer_days(spark, target, staged, d(1, 10))
+    assert table.read().count() == build(staged, d(1, 10)).count()
+
+
 def test_full_replacement_does_not_depend_on_the_session_mode(spark, tmp_path):
     target = _stored_state(spark, tmp_path, SUBSCRIPTION_ROWS, d(1, 10))
     one_day = spark.createDataFrame(spark.read.parquet(target).where("date = '2024-01-05'").collect(), spark.read.parquet(target).schema)
@@ -104,8 +171,14 @@ def test_backfill_removes_days_that_no_version_covers_any_more(spark, tmp_path):
     target = _stored_state(spark, tmp_path, SUBSCRIPTION_ROWS, d(1, 10))
     nothing = staging.stage_subscriptions(subscriptions_df(spark, []))
     incremental.backfill_range(spark, target, nothing, d(1, 3), d(1, 4))
-    days = {r.date for r in spark.read.parquet(target).select("date").distinct().collect()}
-    assert d(1, 2) in days and d(1, 5) in days and not {d(1, 3), d(1, 4)} & days
+    table = incremental.state_table(spark, target)
+    days = {r.date for r in table.read().select("date").distinct().collect()}
+    assert days == table.days() and d(1, 2) in days and d(1, 5) in days and not {d(1, 3), d(1, 4)} & days
+    # The days come back once versions cover them again.
+    staged = staging.stage_subscriptions(subscriptions_df(spark, SUBSCRIPTION_ROWS))
+    incremental.backfill_range(spark, target, staged, d(1, 3), d(1, 4))
+    assert table.read().exceptAll(state.customer_days(staged, d(1, 10)).select(table.read().columns)).count() == 0
+    assert {d(1, 3), d(1, 4)} <= table.days()
 
 
 def test_backfill_replaces_whole_days_in_range_only(spark, tmp_path):
