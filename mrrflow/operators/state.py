@@ -1,9 +1,13 @@
 """End-of-day subscription state: one winning version per customer per covered day.
 
-Terms are clipped to the build window and expanded into days with
-``explode(sequence(...))`` (a narrow operation, no range join), then the winner
-of each customer-day is chosen by an aggregate that combines map-side.  Days
-outside every term get no row.
+Terms are clipped to the build window and swept by interval: the borders of a
+customer's terms cut time into spans in which the same versions compete, one of
+them wins each span, and only the winners are expanded to days.  Days outside
+every term get no row.
+
+The sweep runs a month at a time.  Versions that cover the same days of a month
+are reduced to the best of them map-side, and a month has at most 496 different
+stretches of days, so a group stays small however many versions a customer has.
 """
 
 from __future__ import annotations
@@ -92,8 +96,11 @@ def winner_order() -> list[Column]:
 
 def resolve_customer_days(expanded: DataFrame) -> DataFrame:
     """The winning version of each (customer_id, date), with activity flags."""
-    best = keep_best(expanded, ["customer_id", "date"], winner_order(), list(_VERSION_PAYLOAD))
-    return best.select(
+    return _with_flags(keep_best(expanded, ["customer_id", "date"], winner_order(), list(_VERSION_PAYLOAD)))
+
+
+def _with_flags(days: DataFrame) -> DataFrame:
+    return days.select(
         "customer_id",
         "date",
         "subscription_id",
@@ -108,9 +115,46 @@ def resolve_customer_days(expanded: DataFrame) -> DataFrame:
     )
 
 
+def best_by_stretch(clipped: DataFrame) -> DataFrame:
+    """The best ``version`` of each customer for every stretch of days (``from`` to ``to``) that a term has in a month."""
+    names = ["_rank", "mrr", "updated_at", "subscription_id", "plan_id", "current_term_start_date", "current_term_end_date", "status"]
+    version = F.struct(*[c.alias(name) for c, name in zip(winner_order(), names, strict=True)])
+    first, last = F.col("valid_from"), F.col("valid_to")
+    return (
+        clipped.where(first <= last)
+        .withColumn("month", F.explode(F.sequence(F.trunc(first, "month"), last, F.expr("INTERVAL 1 MONTH"))))
+        .groupBy("customer_id", "month", F.greatest(first, "month").alias("from"), F.least(last, F.last_day("month")).alias("to"))
+        .agg(F.max(version).alias("version"))
+    )
+
+
+def winning_spans(clipped: DataFrame) -> DataFrame:
+    """Per customer, spans of days (``from`` to ``to``) within a month and the ``version`` that wins them.
+
+    Spans of a customer don't overlap; together they cover the days of all terms.
+    """
+    terms = F.collect_list(F.struct("from", "to", "version"))
+    competing = best_by_stretch(clipped).groupBy("customer_id", "month").agg(terms.alias("terms"))
+
+    def best(day: Column) -> Column:
+        return F.array_max(F.transform(F.filter("terms", lambda t: (t["from"] <= day) & (t["to"] >= day)), lambda t: t["version"]))
+
+    borders = F.concat(F.transform("terms", lambda t: t["from"]), F.transform("terms", lambda t: F.date_add(t["to"], 1)))
+    cut = competing.withColumn("_borders", F.array_sort(F.array_distinct(borders)))
+    spans = F.transform(
+        F.slice("_borders", 1, F.size("_borders") - 1),
+        lambda day, i: F.struct(day.alias("from"), F.date_sub(F.get("_borders", i + 1), 1).alias("to"), best(day).alias("version")),
+    )
+    return cut.select("customer_id", F.inline(F.filter(spans, lambda s: s["version"].isNotNull())))
+
+
+def _spans_to_days(spans: DataFrame) -> DataFrame:
+    return _with_flags(spans.select("customer_id", F.explode(F.sequence("from", "to")).alias("date"), "version.*"))
+
+
 def customer_days(staged: DataFrame, as_of: dt.date, start: dt.date | None = None) -> DataFrame:
     """Build end-of-day state from staged versions over [start, as_of], or over all days up to ``as_of``."""
-    return resolve_customer_days(expand_terms(clip_terms(staged, start, as_of)))
+    return _spans_to_days(winning_spans(clip_terms(staged, start, as_of)))
 
 
 def customer_days_as_known(versions: DataFrame, as_of: dt.date) -> DataFrame:
@@ -120,4 +164,4 @@ def customer_days_as_known(versions: DataFrame, as_of: dt.date) -> DataFrame:
     from its first writing on.  Days that no version covered yet have no row.
     """
     clipped = clip_terms(versions, None, as_of)
-    return resolve_customer_days(expand_terms(clipped.withColumn("valid_from", F.greatest("valid_from", "updated_date"))))
+    return _spans_to_days(winning_spans(clipped.withColumn("valid_from", F.greatest("valid_from", "updated_date"))))

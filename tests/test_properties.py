@@ -1,6 +1,7 @@
-"""Staging and state ignore row order, repeated rows and status case (generated made-up versions)."""
+"""Staging and state ignore row order, repeated rows and status case; spans win as days do (generated made-up versions)."""
 
 import datetime as dt
+import random
 from decimal import Decimal
 
 from hypothesis import HealthCheck, given, settings
@@ -53,3 +54,26 @@ def test_state_ignores_order_repeats_and_case(spark, draws, rnd):
     assert _same(a, b)
     as_of = dt.date(2024, 1, 25)
     assert _same(state.customer_days(a, as_of), state.customer_days(b, as_of))
+    assert _same(state.customer_days(a, as_of), _day_by_day(a, as_of))
+    late = dt.date(2024, 1, 12)
+    assert _same(state.customer_days(a, as_of, late), _day_by_day(a, as_of, late))
+
+
+def _day_by_day(staged, as_of, start=None):
+    """The same state with every version expanded to days before the winner is chosen."""
+    return state.resolve_customer_days(state.expand_terms(state.clip_terms(staged, start, as_of)))
+
+
+def test_a_customer_with_most_versions_is_reduced_before_its_months_are_swept(spark):
+    rnd = random.Random(4)
+    base = dt.datetime(2024, 1, 1)
+    rows = []
+    for i in range(20_000):
+        begin = base + dt.timedelta(days=rnd.randrange(200))
+        end = begin + dt.timedelta(days=rnd.choice([0, 3, 14, 30, 90]))
+        rows.append((f"s{i}", None if i % 3 else f"c{i % 100}", "pro", rnd.choice(STATUSES), begin, end, Decimal(rnd.randrange(99)), end))
+    staged = staging.stage_subscriptions(spark.createDataFrame(rows, FEED_SCHEMAS["raw_subscriptions"]))
+    as_of = dt.date(2024, 8, 1)
+    stretches = state.best_by_stretch(state.clip_terms(staged, None, as_of)).groupBy("customer_id", "month").count()
+    assert stretches.agg({"count": "max"}).first()[0] <= 31 * 32 // 2
+    assert _same(state.customer_days(staged, as_of), _day_by_day(staged, as_of))
