@@ -9,10 +9,10 @@ buyer side grows only by the lookback length in days.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mrrflow.functions import DAY_MICROS, channel_group, keep_best, local_date, utc_day_number
+from mrrflow.functions import DAY_MICROS, add_days_micros, channel_group, keep_best, local_date, utc_day_number
 
 ATTRIBUTION_COLUMNS = (
     "customer_id",
@@ -143,6 +143,63 @@ def touches_before(
     )
 
 
+def touches_as_of(
+    purchases: DataFrame, hits: DataFrame, lookback_days: int, key: str = "transaction_id", at: str = "transaction_timestamp", tz: str = "UTC"
+) -> DataFrame:
+    """``key`` of every purchase that has a touch in its lookback, with the best one's hit columns.
+
+    An as-of merge: purchases and hits form one stream in time order, in which the latest paid and the latest
+    unpaid hit so far are carried along.  One of these two is the best touch by ``purchase_touch_order``, whatever else
+    the lookback holds, so no purchase is paired with its hits.
+
+    The stream runs a customer's day at a time, and only on days with a purchase; what earlier days contribute is
+    one row per customer and day.
+    """
+    touch = F.struct(
+        "event_timestamp", F.coalesce("utm_campaign", F.lit("")).alias("_campaign"), "utm_source", "utm_medium", "utm_campaign", "event_date"
+    )
+    is_paid = F.coalesce("is_paid", F.lit(False))
+    kinds = ["paid", "unpaid"]
+    seen = hits.where(F.col("user_id").isNotNull()).select(
+        F.col("user_id").alias("customer_id"),
+        utc_day_number(F.col("event_timestamp")).alias("day"),
+        F.col("event_timestamp").alias("at"),
+        F.when(is_paid, touch).alias("paid"),
+        F.when(~is_paid, touch).alias("unpaid"),
+    )
+    bought = purchases.where(F.col("customer_id").isNotNull() & F.col(at).isNotNull()).select(
+        key, "customer_id", utc_day_number(F.col(at)).alias("day"), F.col(at).alias("at"), F.lit(True).alias("buys")
+    )
+    purchase_days = bought.select("customer_id", "day", "buys").distinct()
+
+    stream = bought.unionByName(seen.join(purchase_days, ["customer_id", "day"], "left_semi"), allowMissingColumns=True)
+    so_far = Window.partitionBy("customer_id", "day").orderBy("at")  # hits at the purchase's very instant count
+    within = stream.select(key, "customer_id", "day", "at", "buys", *[F.max(k).over(so_far).alias(k) for k in kinds]).where("buys")
+
+    daily = seen.groupBy("customer_id", "day").agg(*[F.max(k).alias(k) for k in kinds])
+    daily = daily.join(purchase_days.select("customer_id").distinct(), "customer_id", "left_semi")
+    earlier = Window.partitionBy("customer_id").orderBy("day").rangeBetween(Window.unboundedPreceding, -1)
+    before = (
+        daily.unionByName(purchase_days, allowMissingColumns=True)
+        .select("customer_id", "day", "buys", *[F.max(k).over(earlier).alias(f"{k}_before") for k in kinds])
+        .where("buys")
+        .drop("buys")
+    )
+
+    oldest = add_days_micros(F.col("at"), -lookback_days)
+    latest = within.join(before, ["customer_id", "day"])
+    for k in kinds:
+        found = F.greatest(k, f"{k}_before")
+        latest = latest.withColumn(k, F.when(found["event_timestamp"] >= oldest, found))
+
+    def same_day(k: str) -> Column:
+        return F.when(local_date(F.col(k)["event_timestamp"], tz) == local_date(F.col("at"), tz), F.col(k))
+
+    best = F.coalesce(*[same_day(k) for k in kinds], *kinds)
+    chosen = latest.select(key, best.alias("touch"), best.eqNullSafe(F.col("paid")).alias("is_paid")).where("touch is not null")
+    return chosen.select(key, *[f"touch.{c}" for c in _HIT_PAYLOAD if c != "is_paid"], "is_paid")
+
+
 def purchase_touch_candidates(
     first_purchases: DataFrame, hits: DataFrame, lookback_days: int = 30, tz: str = "UTC"
 ) -> DataFrame:

@@ -209,7 +209,10 @@ def mrr_by_acquisition_channel(days: DataFrame, attribution: DataFrame, as_of: d
 
 
 def multi_purchase_attribution(transactions: DataFrame, hits: DataFrame, lookback_days: int = 30) -> DataFrame:
-    """Every staged purchase with its best touch in the lookback and its position per customer."""
+    """Every staged purchase with its best touch in the lookback and its position per customer.
+
+    Repeated hits change no best touch, so ``hits`` may hold them.
+    """
     numbered = sequence_number(
         transactions,
         ["customer_id"],
@@ -217,19 +220,7 @@ def multi_purchase_attribution(transactions: DataFrame, hits: DataFrame, lookbac
         utc_day_number(F.col("transaction_timestamp")),
         "purchase_number",
     )
-    candidates = attr.touches_before(
-        numbered.select("transaction_id", "customer_id", "transaction_timestamp"),
-        hits,
-        "transaction_timestamp",
-        lookback_days,
-        ["transaction_id", "customer_id"],
-    )
-    best = keep_best(
-        candidates,
-        ["transaction_id"],
-        attr.purchase_touch_order(),
-        ["event_timestamp", "utm_source", "utm_medium", "utm_campaign", "is_paid"],
-    )
+    best = attr.touches_as_of(transactions, hits, lookback_days)
     out = numbered.join(best, "transaction_id", "left")
     return out.select(
         "transaction_id",

@@ -120,7 +120,7 @@ FROM dated""",
 def multi_purchase_attribution(spark: SparkSession, feeds_dir: str, settings: Settings = REPORTING_CLOSE) -> DataFrame:
     """Every staged purchase attributed to its best touch in the lookback."""
     build = Build(spark, feeds_dir, settings)
-    return marketing.multi_purchase_attribution(build.stg_transactions, build.hits, settings.attribution_lookback_days)
+    return marketing.multi_purchase_attribution(build.stg_transactions, build.web_hits, settings.attribution_lookback_days)
 
 
 MULTI_PURCHASE_ATTRIBUTION_SQL = with_ctes(
