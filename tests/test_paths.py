@@ -1,5 +1,6 @@
 """Source credit from whole paths, against walks over a chain without each source."""
 
+import random
 from collections import Counter, defaultdict
 
 import pytest
@@ -32,7 +33,8 @@ def chance_to_buy(walks, without=()):
     return bought
 
 
-def test_effects_match_walks_without_each_source(spark):
+@pytest.mark.parametrize("hubs", [paths.HUBS, 1])
+def test_effects_match_walks_without_each_source(spark, hubs):
     # Made-up users; the last hit of A comes after the purchase, G only has such hits.
     hits = [("A", ts(1, d), s) for d, s in ((1, "ads"), (1, None), (3, "mail"), (9, "late"))]
     hits += [("B", ts(1, 1, h), s) for h, s in enumerate(("mail", "mail", "ads"))]
@@ -47,7 +49,7 @@ def test_effects_match_walks_without_each_source(spark):
         ["mail", None, "buy"],
     ]
     path = paths.path_hits(spark.createDataFrame(hits, HITS), spark.createDataFrame(purchases, PURCHASES))
-    got = {r["utm_source"]: r for r in paths.source_removal(path).collect()}
+    got = {r["utm_source"]: r for r in paths.source_removal(path, hubs).collect()}
     assert {s: r["users"] for s, r in got.items()} == {"ads": 3, "mail": 3, None: 3}
     chance = chance_to_buy(walks)
     assert chance == pytest.approx(3 / 5)
@@ -63,6 +65,22 @@ def test_without_buyers_only_users_are_known(spark):
     assert paths.source_removal(path.limit(0)).collect() == []
 
 
+@pytest.mark.parametrize("hubs", [2, 12])
+def test_any_number_of_sources_gives_the_figures_of_one_matrix(spark, hubs):
+    rnd = random.Random(2)
+    hits = []  # made-up users who mostly use a few sources, next to many free-text tags
+    for user in range(150):
+        for minute in range(rnd.choice([1, 2, 5, 12])):
+            source = rnd.choice(["ads", "mail", None, "ads", f"tag {rnd.randrange(60)}", f"tag {user % 9}"])
+            hits.append((f"u{user}", ts(1, 1 + minute // 4, minute % 4), source))
+    purchases = spark.createDataFrame([(f"u{user}", ts(2, 1)) for user in range(0, 150, 3)], PURCHASES)
+    path = paths.path_hits(spark.createDataFrame(hits, HITS), purchases)
+    whole, split = ({r["utm_source"]: r for r in paths.source_removal(path, n).collect()} for n in (1000, hubs))
+    assert whole.keys() == split.keys() and len(whole) > 50
+    for source, row in whole.items():
+        assert tuple(split[source])[1:] == pytest.approx(tuple(row)[1:], rel=1e-9)
+
+
 def test_all_buyers_are_shared_out(spark, odd_feeds):
     build = Build(spark, odd_feeds)
     hits, bought = build.stg_web_events, build.first_purchases
