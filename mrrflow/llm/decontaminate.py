@@ -3,11 +3,11 @@
 Texts are brought to a template: numbers, units after numbers and names become
 typed placeholders, other words are lower-cased, punctuation goes.  A capital that
 opens a sentence may begin a name or not, so windows with one are read both ways.
-Windows of template words are hash-joined with those of the benchmark; an item
+Windows of template words that hold a word beside placeholders are hash-joined with those of the benchmark; an item
 shorter than a window is one window of its own length.  An item counts as
 leaked when a text follows it, at one alignment, over as many windows as a
 passage of ``PASSAGE`` words has (or the whole item, if shorter), and changed names
-are consistent: one name always stands for the same other name.  Numbers may change
+are consistent within the shared windows: one name always stands for the same other name.  Numbers may change
 independently of each other, as equal ones often part when a question gets new values.
 
 Defined results: NULL or empty texts and items match nothing; a passage with fewer
@@ -63,10 +63,17 @@ def template(plain: Column) -> Column:
 
 
 def window_hashes(templated: Column, size: int) -> Column:
-    """``at`` and a 64-bit ``hash`` of each window of ``size`` template words.
+    """``at`` and a 64-bit ``hash`` of each window of ``size`` template words that are not all placeholders.
 
     Windows with words marked ``OPENING`` are there twice: with the words themselves, and with names in their place.
     """
+    placeholders = F.array(*[F.xxhash64(F.lit(p)) for p in (NAME, NUMBER, UNIT)])
+    only_placeholders = templated.rlike(rf"(?:(?:[{NAME}{NUMBER}{UNIT}]|{OPENING}[^ ]*)(?: |$)){{{size}}}")
+
+    def telling(found: Column, h: Column) -> Column:
+        """``found`` without windows of placeholders alone, which would match in any table of numbers."""
+        kept = F.filter(found, lambda w: F.exists(F.slice(h, w["at"] + 1, size), lambda x: ~F.array_contains(placeholders, x)))
+        return F.when(only_placeholders, kept).otherwise(found)
 
     def hashed(t: Column) -> Column:
         return F.transform(F.split(t, " "), lambda w: F.xxhash64(w))
@@ -82,7 +89,7 @@ def window_hashes(templated: Column, size: int) -> Column:
 
     def both(words: Column, names: Column) -> Column:
         opening = F.filter(F.sequence(F.lit(0), F.size(words) - 1), lambda i: F.get(words, i) != F.get(names, i))
-        return F.concat(windows(words, size, lambda i: window(words, i)), with_names(names, opening))
+        return F.concat(telling(windows(words, size, lambda i: window(words, i)), words), telling(with_names(names, opening), names))
 
     as_words = hashed(F.replace(templated, F.lit(OPENING), F.lit("")))
     as_names = hashed(F.regexp_replace(templated, f"{OPENING}[^ ]*", NAME))
@@ -104,7 +111,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", te
     item_windows = items.select(
         "item_id",
         F.least(n_words, F.lit(WINDOW)).alias("size"),
-        F.greatest(n_words - WINDOW + 1, F.lit(1)).alias("item_windows"),
+        F.size(F.array_distinct(F.transform(by_size, lambda w: w["at"]))).alias("item_windows"),
         F.inline(by_size).alias("item_at", "hash"),
     )
     item_windows = publish_table(item_windows, new_workspace(spark, "benchmark-windows"))
@@ -117,11 +124,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", te
     aligned = (
         shared.groupBy("doc", "item_id", (F.col("at") - F.col("item_at")).alias("shift"))
         .agg(
-            F.count_distinct("item_at").alias("n_windows"),
-            F.min("item_at").alias("first"),
-            (F.max("item_at") + F.max("size") - 1).alias("last"),
+            F.collect_set("item_at").alias("matched"),
+            F.max("size").alias("size"),
             F.max("item_windows").alias("item_windows"),
         )
+        .withColumn("n_windows", F.size("matched").cast("long"))
         .where(F.col("n_windows") >= F.least(F.lit(PASSAGE - WINDOW + 1), F.col("item_windows")))
     )
     aligned = publish_table(aligned, new_workspace(spark, "benchmark-alignments"))
@@ -138,11 +145,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", te
 
 
 def _consistent_names(plain: Column, item_plain: Column, item_template: Column) -> Column:
-    """Whether the item's names and the text's map one to one over the shared passage, and enough words are equal."""
+    """Whether the item's names and the text's map one to one within the shared windows, and enough words are equal."""
+    places = F.array_distinct(F.flatten(F.transform("matched", lambda at: F.sequence(at, at + F.col("size") - 1))))
 
     def pairs(doc: Column, item: Column, slots: Column) -> Column:
         return F.transform(
-            F.sequence(F.col("first"), F.col("last")),
+            places,
             lambda i: F.struct(
                 F.get(slots, i).alias("slot"), F.get(item, i).alias("item"), F.get(doc, i + F.col("shift")).alias("doc")
             ),

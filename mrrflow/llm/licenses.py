@@ -11,8 +11,12 @@ comment signs and line numbers between the words.  The join finds every such blo
   are too few to reach ``k``;
 * the survivors are checked in full.
 
+The words of notices in a text are cut into overlapping pieces before blocks are formed, so the work grows with the
+length of a text, not with its square.
+
 Defined results: a NULL text is an empty text; an empty text has no words and no
-labels; repeated rows get equal results; an empty table gives an empty result.
+labels; repeated rows get equal results; an empty table gives an empty result; a column
+named ``license`` is replaced.
 """
 
 from __future__ import annotations
@@ -29,6 +33,7 @@ from mrrflow.sources.tables import publish_table
 NOT_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 THRESHOLD = 0.9
 ROOM = 2
+PIECE = 256  # blocks that start in one piece of a text
 
 # Phrases that name a licence wherever their words stand in a row.
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
@@ -119,7 +124,7 @@ def find_licenses(
             notice_words(w, templates, vocabulary, threshold).alias("placed"),
         )
 
-    others = [c for c in docs.columns if c != text]
+    others = [c for c in docs.columns if c not in (text, "license")]
     scanned = publish_table(
         docs.select(
             F.monotonically_increasing_id().alias("row"),
@@ -176,7 +181,10 @@ def _matching_notices(scanned: DataFrame, templates: list, vocabulary: list[str]
     ranking = F.array(*map(F.lit, ranked))
     # A block starts at each word that a notice may hold.
     near = F.filter(F.slice("placed", F.col("start") + 1, longest), lambda x: x["at"] < F.get("placed", F.col("start"))["at"] + longest)
-    blocks = texts.select("row", "placed", F.explode(F.sequence(F.lit(0), F.size("placed") - 1)).alias("start")).select(
+    froms = F.sequence(F.lit(0), F.size("placed") - 1, F.lit(PIECE))
+    pieces = texts.select("row", F.explode(F.transform(froms, lambda i: F.slice("placed", i + 1, PIECE + longest))).alias("placed"))
+    starts = F.sequence(F.lit(0), F.least(F.size("placed"), F.lit(PIECE)) - 1)
+    blocks = pieces.select("row", "placed", F.explode(starts).alias("start")).select(
         "row",
         F.transform(
             near,
