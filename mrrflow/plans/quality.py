@@ -26,27 +26,75 @@ def _stack(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
+# The stored relations of a build by the name that reports use.
+RELATIONS = {
+    "stg_subscriptions": "stg_subscriptions",
+    "stg_transactions": "stg_transactions",
+    "stg_marketing_spend": "stg_marketing_spend",
+    "stg_web_events": "stg_web_events",
+    "customer_day_state": "customer_days",
+    "subscription_lifecycle": "lifecycle",
+    "user_attribution": "attribution",
+    "daily_subscription_kpis": "daily_kpis",
+}
+# Columns declared never NULL.
+NOT_NULL = {
+    "stg_subscriptions": ["subscription_id", "customer_id", "status", "updated_at"],
+    "stg_transactions": ["transaction_id", "customer_id"],
+    "stg_marketing_spend": ["spend_date", "campaign", "cost"],
+    "stg_web_events": ["user_id", "event_name"],
+    "customer_day_state": ["customer_id", "date", "status"],
+    "subscription_lifecycle": ["customer_id", "date"],
+    "user_attribution": ["customer_id"],
+    "daily_subscription_kpis": ["date", "daily_active_subscriptions", "trial_to_paid_conversion_rate"],
+}
+# NULLs that only warn.
+MAY_BE_NULL = {"trial_to_paid_conversion_rate"}
+# Columns with a declared set of values.
+ACCEPTED = {
+    ("stg_subscriptions", "status"): STATUSES,
+    ("customer_day_state", "status"): STATUSES,
+    ("stg_transactions", "type"): ("purchase",),
+    ("stg_web_events", "event_name"): STAGED_EVENT_NAMES,
+    ("customer_day_state", "is_active"): (True, False),
+    ("customer_day_state", "is_trial"): (True, False),
+    ("subscription_lifecycle", "new_vs_returning_customer_flag"): CUSTOMER_CLASSES,
+    ("user_attribution", "first_touch_channel_group"): CHANNEL_GROUPS,
+    ("user_attribution", "trial_channel_group"): CHANNEL_GROUPS,
+    ("user_attribution", "purchase_channel_group"): CHANNEL_GROUPS,
+}
+CHECK_REPORT = "check string, relation string, column_name string, failing long, severity string"
+
+
 def not_null_checks(build: Build) -> DataFrame:
     """NULL counts of the twenty columns declared never NULL."""
-    return _stack(
-        [
-            quality.null_counts(
-                build.stg_subscriptions, "stg_subscriptions", ["subscription_id", "customer_id", "status", "updated_at"]
-            ),
-            quality.null_counts(build.stg_transactions, "stg_transactions", ["transaction_id", "customer_id"]),
-            quality.null_counts(build.stg_marketing_spend, "stg_marketing_spend", ["spend_date", "campaign", "cost"]),
-            quality.null_counts(build.stg_web_events, "stg_web_events", ["user_id", "event_name"]),
-            quality.null_counts(build.customer_days, "customer_day_state", ["customer_id", "date", "status"]),
-            quality.null_counts(build.lifecycle, "subscription_lifecycle", ["customer_id", "date"]),
-            quality.null_counts(build.attribution, "user_attribution", ["customer_id"]),
-            quality.null_counts(
-                build.daily_kpis,
-                "daily_subscription_kpis",
-                ["date", "daily_active_subscriptions", "trial_to_paid_conversion_rate"],
-                warn_columns=["trial_to_paid_conversion_rate"],
-            ),
-        ]
-    )
+    return _stack([quality.null_counts(getattr(build, RELATIONS[r]), r, columns, MAY_BE_NULL) for r, columns in NOT_NULL.items()])
+
+
+class RowChecks:
+    """The declared checks of single rows, counted for each relation while it is written."""
+
+    def __init__(self):
+        self.counters: dict[str, quality.FaultCounter] = {}
+
+    def of(self, relation: str):
+        """What to pass as ``watch`` when ``relation`` is stored."""
+        faults = {f"not_null {c}": F.col(c).isNull() for c in NOT_NULL[relation]}
+        for (name, column), accepted in ACCEPTED.items():
+            if name == relation:
+                faults[f"accepted_values {column}"] = ~F.col(column).isin(*accepted)
+        if relation == "customer_day_state":
+            faults["non_negative_mrr mrr"] = F.col("mrr") < 0
+        self.counters[relation] = quality.FaultCounter(faults)
+        return self.counters[relation].watch
+
+    def report(self, spark: SparkSession) -> DataFrame:
+        rows = []
+        for relation, counter in self.counters.items():
+            for name, failing in counter.counts.items():
+                check, column = name.split(" ")
+                rows.append((check, relation, column, failing, "warn" if column in MAY_BE_NULL else "error"))
+        return spark.createDataFrame(rows, CHECK_REPORT)
 
 
 def check_not_null_columns(spark: SparkSession, feeds_dir: str, settings: Settings = REPORTING_CLOSE) -> DataFrame:
@@ -70,22 +118,7 @@ def check_unique_keys(spark: SparkSession, feeds_dir: str, settings: Settings =
 
 
 def accepted_value_checks(build: Build) -> DataFrame:
-    return _stack(
-        [
-            quality.rejected_values(build.stg_subscriptions, "stg_subscriptions", "status", STATUSES),
-            quality.rejected_values(build.customer_days, "customer_day_state", "status", STATUSES),
-            quality.rejected_values(build.stg_transactions, "stg_transactions", "type", ("purchase",)),
-            quality.rejected_values(build.stg_web_events, "stg_web_events", "event_name", STAGED_EVENT_NAMES),
-            quality.rejected_values(build.customer_days, "customer_day_state", "is_active", (True, False)),
-            quality.rejected_values(build.customer_days, "customer_day_state", "is_trial", (True, False)),
-            quality.rejected_values(
-                build.lifecycle, "subscription_lifecycle", "new_vs_returning_customer_flag", CUSTOMER_CLASSES
-            ),
-            quality.rejected_values(build.attribution, "user_attribution", "first_touch_channel_group", CHANNEL_GROUPS),
-            quality.rejected_values(build.attribution, "user_attribution", "trial_channel_group", CHANNEL_GROUPS),
-            quality.rejected_values(build.attribution, "user_attribution", "purchase_channel_group", CHANNEL_GROUPS),
-        ]
-    )
+    return _stack([quality.rejected_values(getattr(build, RELATIONS[r]), r, c, accepted) for (r, c), accepted in ACCEPTED.items()])
 
 
 def check_accepted_values(spark: SparkSession, feeds_dir: str, settings: Settings = REPORTING_CLOSE) -> DataFrame:
@@ -179,26 +212,33 @@ FROM newest
 """
 
 
-def quality_suite(build: Build) -> DataFrame:
-    """All declared checks in one report: check, relation, column, failing count, severity, status."""
+def row_checks(build: Build) -> DataFrame:
+    """The not-null, accepted-value and non-negative checks, by reading every relation."""
     nn = not_null_checks(build).select(
         F.lit("not_null").alias("check"), "relation", "column_name", F.col("null_rows").alias("failing"), "severity"
     )
+    rejected = accepted_value_checks(build).groupBy("relation", "column_name").agg(F.sum("rows").cast("long").alias("failing"))
+    declared = build.spark.createDataFrame(list(ACCEPTED), "relation string, column_name string")
+    av = declared.join(rejected, ["relation", "column_name"], "left").select(
+        F.lit("accepted_values").alias("check"), "relation", "column_name",
+        F.coalesce("failing", F.lit(0)).cast("long").alias("failing"), F.lit("error").alias("severity"),
+    )
+    neg = quality.negative_mrr(build.customer_days).agg(F.count(F.lit(1)).alias("failing")).select(
+        F.lit("non_negative_mrr").alias("check"), F.lit("customer_day_state").alias("relation"),
+        F.lit("mrr").alias("column_name"), "failing", F.lit("error").alias("severity"),
+    )
+    return _stack([nn, av, neg])
+
+
+def quality_suite(build: Build, counted: DataFrame | None = None) -> DataFrame:
+    """All declared checks in one report: check, relation, column, failing count, severity, status.
+
+    ``counted`` has the results of the checks of single rows where they were counted on writing (``RowChecks``).
+    """
     uk = unique_key_checks(build).select(
         F.lit("unique").alias("check"), "relation", "column_name", F.col("repeated_values").alias("failing"),
         F.lit("error").alias("severity"),
     )
-    av = (
-        accepted_value_checks(build)
-        .groupBy("relation", "column_name")
-        .agg(F.sum("rows").cast("long").alias("failing"))
-        .select(F.lit("accepted_values").alias("check"), "relation", "column_name", "failing", F.lit("error").alias("severity"))
-    )
-    av_all = _declared_accepted_columns(build.spark).join(av.drop("check", "severity"), ["relation", "column_name"], "left")
-    av_all = av_all.select(
-        F.lit("accepted_values").alias("check"), "relation", "column_name",
-        F.coalesce("failing", F.lit(0)).cast("long").alias("failing"), F.lit("error").alias("severity"),
-    )
     uc = combination_checks(build).select(
         F.lit("unique_combination").alias("check"), "relation", F.lit(None).cast("string").alias("column_name"),
         F.col("repeated_keys").alias("failing"), F.lit("error").alias("severity"),
@@ -207,31 +247,11 @@ def quality_suite(build: Build) -> DataFrame:
         F.lit("no_duplicate_customer_day").alias("check"), F.lit("customer_day_state").alias("relation"),
         F.lit(None).cast("string").alias("column_name"), "failing", F.lit("error").alias("severity"),
     )
-    neg = quality.negative_mrr(build.customer_days).agg(F.count(F.lit(1)).alias("failing")).select(
-        F.lit("non_negative_mrr").alias("check"), F.lit("customer_day_state").alias("relation"),
-        F.lit("mrr").alias("column_name"), "failing", F.lit("error").alias("severity"),
-    )
-    report = _stack([nn, uk, av_all, uc, dup, neg])
+    report = _stack([row_checks(build) if counted is None else counted, uk, uc, dup])
     status = F.when(F.col("failing") == 0, "pass").otherwise(F.col("severity"))
     return report.withColumn("status", status)
 
 
-def _declared_accepted_columns(spark: SparkSession) -> DataFrame:
-    pairs = [
-        ("stg_subscriptions", "status"),
-        ("customer_day_state", "status"),
-        ("stg_transactions", "type"),
-        ("stg_web_events", "event_name"),
-        ("customer_day_state", "is_active"),
-        ("customer_day_state", "is_trial"),
-        ("subscription_lifecycle", "new_vs_returning_customer_flag"),
-        ("user_attribution", "first_touch_channel_group"),
-        ("user_attribution", "trial_channel_group"),
-        ("user_attribution", "purchase_channel_group"),
-    ]
-    return spark.createDataFrame(pairs, "relation string, column_name string")
-
-
 def data_quality_suite(spark: SparkSession, feeds_dir: str, settings: Settings = REPORTING_CLOSE) -> DataFrame:
     """Every declared check over staged and built relations, with pass, warn or error."""
     build = Build(spark, feeds_dir, settings).store(

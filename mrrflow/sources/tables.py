@@ -8,7 +8,7 @@ date partitions present in the new data and leaves every other partition alone.
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,23 +21,31 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
     return df
 
 
-def publish_table(df: DataFrame, path: str) -> DataFrame:
-    """Replace the table at ``path`` in full and return it read back."""
-    df.write.mode("overwrite").parquet(path)
+def publish_table(df: DataFrame, path: str, watch: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """Replace the table at ``path`` in full and return it read back.
+
+    ``watch`` may observe the rows as they are written.
+    """
+    (watch(df) if watch else df).write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
 def write_partitioned(
-    df: DataFrame, path: str, partition_by: str = "date", cluster_by: Sequence[str] = ()
+    df: DataFrame,
+    path: str,
+    partition_by: str = "date",
+    cluster_by: Sequence[str] = (),
+    watch: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Replace ``path`` with one folder per ``partition_by`` value.
 
     Rows are rebalanced by the partition column so each day is written by few
     tasks (adaptive execution splits a day that is too large for one task and
     merges small ones), and sorted within files by ``cluster_by`` so readers of
-    one customer skip most row groups.
+    one customer skip most row groups.  ``watch`` may observe the rows as they are written.
     """
     out = df.hint("rebalance", partition_by).sortWithinPartitions(partition_by, *cluster_by)
+    out = watch(out) if watch else out
     # Whatever the session's overwrite mode, days that are not in ``df`` go.
     out.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(partition_by).parquet(path)
     return df.sparkSession.read.parquet(path)
