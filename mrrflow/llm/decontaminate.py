@@ -3,7 +3,7 @@
 Texts are brought to a template: numbers, units after numbers and names become
 typed placeholders, other words are lower-cased, punctuation goes.  A capital that
 opens a sentence may begin a name or not, so windows with one are read both ways.
-Windows of template words that hold a word beside placeholders are hash-joined with those of the benchmark; an item
+Windows of template words are hash-joined with those of the benchmark that hold more than placeholders; an item
 shorter than a window is one window of its own length.  An item counts as
 leaked when a text follows it, at one alignment, over as many windows as a
 passage of ``PASSAGE`` words has (or the whole item, if shorter), and changed names
@@ -62,18 +62,18 @@ def template(plain: Column) -> Column:
     return F.lower(F.regexp_replace(measured, r"(?<![^ ])\p{N}[^ ]*", NUMBER))
 
 
-def window_hashes(templated: Column, size: int) -> Column:
-    """``at`` and a 64-bit ``hash`` of each window of ``size`` template words that are not all placeholders.
+def window_hashes(templated: Column, size: int, with_words: bool = False) -> Column:
+    """``at`` and a 64-bit ``hash`` of each window of ``size`` template words.
 
     Windows with words marked ``OPENING`` are there twice: with the words themselves, and with names in their place.
+    ``with_words`` leaves out windows of placeholders alone, which match in any table of numbers.
     """
     placeholders = F.array(*[F.xxhash64(F.lit(p)) for p in (NAME, NUMBER, UNIT)])
-    only_placeholders = templated.rlike(rf"(?:(?:[{NAME}{NUMBER}{UNIT}]|{OPENING}[^ ]*)(?: |$)){{{size}}}")
 
     def telling(found: Column, h: Column) -> Column:
-        """``found`` without windows of placeholders alone, which would match in any table of numbers."""
-        kept = F.filter(found, lambda w: F.exists(F.slice(h, w["at"] + 1, size), lambda x: ~F.array_contains(placeholders, x)))
-        return F.when(only_placeholders, kept).otherwise(found)
+        if not with_words:
+            return found
+        return F.filter(found, lambda w: F.exists(F.slice(h, w["at"] + 1, size), lambda x: ~F.array_contains(placeholders, x)))
 
     def hashed(t: Column) -> Column:
         return F.transform(F.split(t, " "), lambda w: F.xxhash64(w))
@@ -107,7 +107,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", te
     n_words = F.size(F.split("item_template", " "))
     by_size = F.lit(None)
     for size in range(SAME_WORDS, WINDOW + 1):
-        by_size = F.when(F.least(n_words, F.lit(WINDOW)) == size, window_hashes(F.col("item_template"), size)).otherwise(by_size)
+        by_size = F.when(F.least(n_words, F.lit(WINDOW)) == size, window_hashes(F.col("item_template"), size, with_words=True)).otherwise(by_size)
     item_windows = items.select(
         "item_id",
         F.least(n_words, F.lit(WINDOW)).alias("size"),
