@@ -417,3 +417,33 @@ def mrr_bridge_monthly(life: DataFrame, days: DataFrame, as_of: dt.date) -> Data
         "closing_mrr",
         (F.col("closing_mrr") - F.col("opening_mrr") - F.col("net_mrr_change")).cast("decimal(38,9)").alias("lapsed_mrr"),
     )
+
+
+def survival_by_plan(life: DataFrame) -> DataFrame:
+    """How many customers are still there after so many days, by the plan of their first active day.
+
+    The Kaplan-Meier estimate: customers who haven't churned count for as long as they were seen.  There is a
+    row for every length at which somebody of the plan churned.
+    """
+    by_customer = Window.partitionBy("customer_id")
+    entered = life.where(F.col("customer_id").isNotNull()).withColumn("entry", F.min(F.when(F.col("is_active"), F.col("date"))).over(by_customer))
+    stays = (
+        entered.where(F.col("date") >= F.col("entry"))
+        .groupBy("customer_id", "entry")
+        .agg(
+            F.min(F.struct("date", "plan_id"))["plan_id"].alias("plan_id"),
+            F.min(F.when((F.col("churn_flag") == 1) & (F.col("date") > F.col("entry")), F.col("date"))).alias("churned_on"),
+            F.max("date").alias("last_seen"),
+        )
+    )
+    length = F.datediff(F.coalesce("churned_on", "last_seen"), "entry").alias("days")
+    lengths = stays.groupBy("plan_id", length).agg(F.count(F.lit(1)).alias("customers"), F.count("churned_on").alias("churned"))
+    # A row per plan and day of stay from here on.
+    at_least = Window.partitionBy("plan_id").orderBy(F.desc("days"))
+    staying = 1 - F.col("churned") / F.col("at_risk")
+    so_far = Window.partitionBy("plan_id").orderBy("days")
+    return (
+        lengths.withColumn("at_risk", F.sum("customers").over(at_least))
+        .where("churned > 0")
+        .select("plan_id", "days", "at_risk", "churned", F.product(staying).over(so_far).alias("survival"))
+    )

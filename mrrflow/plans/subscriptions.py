@@ -474,3 +474,33 @@ SELECT month,
     AS lapsed_mrr
 FROM bridge""",
 )
+
+
+def customer_survival_by_plan(spark: SparkSession, feeds_dir: str, settings: Settings = REPORTING_CLOSE) -> DataFrame:
+    """How long paying customers stay, by the plan they began with."""
+    return reports.survival_by_plan(Build(spark, feeds_dir, settings).lifecycle)
+
+
+CUSTOMER_SURVIVAL_SQL = with_ctes(
+    STAGING_CTES,
+    STATE_CTES,
+    LIFECYCLE_CTES,
+    """
+entries AS (
+  SELECT customer_id, min(date) AS entry, arg_min(struct_pack(plan := plan_id), date).plan AS plan_id
+  FROM subscription_lifecycle WHERE is_active AND customer_id IS NOT NULL GROUP BY customer_id
+),
+stays AS (
+  SELECT e.plan_id, e.customer_id, min(date) FILTER (churn_flag = 1 AND date > entry) IS NOT NULL AS has_churned,
+    coalesce(min(date) FILTER (churn_flag = 1 AND date > entry), max(date)) - any_value(entry) AS days
+  FROM entries e JOIN subscription_lifecycle l USING (customer_id) GROUP BY e.plan_id, e.customer_id
+),
+ends AS (SELECT plan_id, days, count(*) AS churned FROM stays WHERE has_churned GROUP BY plan_id, days),
+risks AS (
+  SELECT *, (SELECT count(*) FROM stays s WHERE s.plan_id IS NOT DISTINCT FROM e.plan_id AND s.days >= e.days) AS at_risk FROM ends e
+)""",
+    final="""
+SELECT plan_id, CAST(days AS INTEGER) AS days, at_risk, churned,
+  product(1 - churned / at_risk) OVER (PARTITION BY plan_id ORDER BY days) AS survival
+FROM risks""",
+)
