@@ -108,11 +108,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", te
     by_size = F.lit(None)
     for size in range(SAME_WORDS, WINDOW + 1):
         by_size = F.when(F.least(n_words, F.lit(WINDOW)) == size, window_hashes(F.col("item_template"), size, with_words=True)).otherwise(by_size)
-    item_windows = items.select(
-        "item_id",
-        F.least(n_words, F.lit(WINDOW)).alias("size"),
-        F.size(F.array_distinct(F.transform(by_size, lambda w: w["at"]))).alias("item_windows"),
-        F.inline(by_size).alias("item_at", "hash"),
+    found = items.select("item_id", F.least(n_words, F.lit(WINDOW)).alias("size"), by_size.alias("found"))
+    item_windows = found.select(
+        "item_id", "size", F.size(F.array_distinct("found.at")).alias("item_windows"), F.inline("found").alias("item_at", "hash")
     )
     item_windows = publish_table(item_windows, new_workspace(spark, "benchmark-windows"))
     sizes = [r["size"] for r in item_windows.select("size").distinct().collect()] or [WINDOW]
