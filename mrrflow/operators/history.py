@@ -36,13 +36,14 @@ def latest_per_subscription(extract: DataFrame) -> DataFrame:
 
 
 def apply_extract(latest: DataFrame, extract: DataFrame, extracted_at: dt.datetime | F.Column) -> DataFrame:
-    """The versions after one extract that were not superseded before it, with ``is_latest``.
+    """The versions after one extract that were not superseded before it, with ``is_latest`` and ``changed``.
 
     ``latest`` holds the latest version of every subscription, open or closed.  A
     subscription without an open version, or with a strictly newer ``updated_at``,
     opens a version.  It starts at its ``updated_at``, or at the extract time where the
     last version started or ended no earlier; an open version before it ends there.  An
-    open version whose subscription left the extract ends at the extract time.
+    open version whose subscription left the extract ends at the extract time.  Versions
+    that the extract opened, ended or superseded are ``changed``.
     """
     at = extracted_at if isinstance(extracted_at, F.Column) else F.lit(extracted_at)
     o, c = latest.alias("o"), latest_per_subscription(extract).alias("c")
@@ -54,12 +55,13 @@ def apply_extract(latest: DataFrame, extract: DataFrame, extracted_at: dt.dateti
     start = F.when(last >= F.col("c.updated_at"), at).otherwise(F.col("c.updated_at"))
     end = F.when(is_open & opens, start).when(is_open & ~delivered, at).otherwise(F.col("o.valid_to"))
 
-    def version(side: str, valid_from, valid_to, is_latest):
+    def version(side: str, valid_from, valid_to, is_latest, changed):
         values = [F.col(f"{side}.{k}").alias(k) for k in SOURCE_COLUMNS]
-        return F.struct(*values, valid_from.alias("valid_from"), valid_to.alias("valid_to"), is_latest.alias("is_latest"))
+        added = {"valid_from": valid_from, "valid_to": valid_to, "is_latest": is_latest, "changed": changed}
+        return F.struct(*values, *[c.alias(name) for name, c in added.items()])
 
-    before = F.when(known, version("o", F.col("o.valid_from"), end, ~opens))
-    opened = F.when(opens, version("c", start, F.lit(None).cast("timestamp"), F.lit(True)))
+    before = F.when(known, version("o", F.col("o.valid_from"), end, ~opens, opens | (is_open & ~delivered)))
+    opened = F.when(opens, version("c", start, F.lit(None).cast("timestamp"), F.lit(True), F.lit(True)))
     return j.select(F.explode(F.array(before, opened)).alias("v")).filter(F.col("v").isNotNull()).select("v.*")
 
 

@@ -21,18 +21,10 @@ from mrrflow.operators.staging import EVENT_KEY
 from mrrflow.session import new_workspace
 from mrrflow.sources.feeds import FEED_SCHEMAS
 from mrrflow.settings import REPORTING_CLOSE, Settings
-from mrrflow.sources.tables import complete_partitions, replace_partitions, table_exists
+from mrrflow.sources.tables import complete_partitions, replace_partitions
 from mrrflow.streaming.sinks import append_partitioned, materialize, new_rows
 from mrrflow.streaming.sources import read_feed_stream, run_to_end
 
-USER_BUCKETS = 256
-
-
-def user_bucket(col) -> F.Column:
-    """A stable bucket of a customer id (NULL has its own fixed bucket)."""
-    return F.pmod(F.xxhash64(col), F.lit(USER_BUCKETS)).cast("int")
-
-
 # --- web hits -------------------------------------------------------------------------------
 
 
@@ -92,8 +84,8 @@ _TOUCH_COLUMNS = ["event_timestamp", "event_date", "utm_source", "utm_medium", "
 FOLD_EVERY = 50
 
 
-def _touch_folders(spark: SparkSession, store: str, before: int | None = None) -> list[str]:
-    """The folders that together hold every user's first touch: the newest fold and the batches after it."""
+def _current_folders(spark: SparkSession, store: str, before: int | None = None) -> list[str]:
+    """The folders that together hold what ``store`` knows: the newest fold and the batches after it."""
     done = sorted(int(n) for n in complete_partitions(spark, store, "batch") if before is None or int(n) < before)
     start = max((n for n in done if n % FOLD_EVERY == 0), default=0)
     return [f"{store}/batch={n}" for n in done if n >= start]
@@ -116,14 +108,14 @@ def maintain_first_touch(
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         touches = attr.first_touch(staging.flag_paid_traffic(staging.normalize_web_events(batch, tz)))
-        earlier = _touch_folders(spark, store, batch_id) if batch_id % FOLD_EVERY == 0 else []
+        earlier = _current_folders(spark, store, batch_id) if batch_id % FOLD_EVERY == 0 else []
         if earlier:
             touches = best(touches.unionByName(spark.read.parquet(*earlier)))
         touches.write.mode("overwrite").parquet(f"{store}/batch={batch_id}")
 
     stream = read_feed_stream(spark, "raw_web_events", location, max_files_per_trigger)
     run_to_end(stream.writeStream.foreachBatch(merge), f"{root}/_checkpoints/first_touch")
-    return best(spark.read.parquet(*_touch_folders(spark, store))).select(
+    return best(spark.read.parquet(*_current_folders(spark, store))).select(
         "customer_id",
         F.col("event_timestamp").alias("first_touch_ts"),
         F.col("event_date").alias("first_touch_date"),
@@ -219,6 +211,20 @@ def feed_freshness_stream(
 # --- subscription state ---------------------------------------------------------------------
 
 
+def current_customer_days(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
+    """The end-of-day state stored by the batches so far; None if there are none.
+
+    A customer's days are those of the last batch that had a version of theirs.
+    """
+    folders = _current_folders(spark, f"{root}/customer_day_state", before)
+    if not folders:
+        return None
+    days = spark.read.option("basePath", f"{root}/customer_day_state").parquet(*folders)
+    arrived = spark.read.option("basePath", f"{root}/versions").parquet(*[f.replace("/customer_day_state/", "/versions/") for f in folders])
+    last = arrived.groupBy(F.col("customer_id").alias("_customer")).agg(F.max("batch").alias("_batch"))
+    return days.join(last, days["customer_id"].eqNullSafe(F.col("_customer")) & (days["batch"] == F.col("_batch")), "left_semi").drop("batch")
+
+
 def maintain_customer_days(
     spark: SparkSession,
     location: str,
@@ -226,32 +232,38 @@ def maintain_customer_days(
     as_of: dt.date,
     tz: str = "UTC",
     max_files_per_trigger: int | None = None,
-) -> str:
-    """Keep end-of-day state in ``root/customer_day_state`` (bucketed by customer) from version arrivals.
-
-    Each batch's staged versions are kept in ``root/versions`` (one folder per
-    batch id, so a replayed batch rewrites its own folder).  A batch rebuilds
-    the customers of the buckets it touches from all their versions seen so
-    far, since a late version can change any past day of its customer; staging
-    the union again resolves a version seen in several batches to its latest
-    ``updated_at``.
+) -> DataFrame:
+    """Keep end-of-day state under ``root`` from version arrivals and return the current table.
+
+    A late version can change any past day of its customer, so a batch computes the
+    customers it touches anew, from all their versions seen so far, and no others.  It
+    stores its versions and these customers' days in folders of its own, which
+    replace the days that earlier batches stored for them.  A batch that is stopped and replayed
+    writes the same folders again.  Staging the union of batches resolves a version seen in
+    several to its latest ``updated_at``.
     """
-    versions_path = f"{root}/versions"
-    target = f"{root}/customer_day_state"
+    versions_store = f"{root}/versions"
     raw_columns = [f.name for f in FEED_SCHEMAS["raw_subscriptions"].fields]
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        staged_batch = staging.stage_subscriptions(batch, tz).withColumn("bucket", user_bucket(F.col("customer_id")))
-        staged_batch.write.mode("overwrite").partitionBy("bucket").parquet(f"{versions_path}/batch={batch_id}")
-        buckets = staged_batch.select("bucket").distinct()
-        seen = spark.read.parquet(versions_path).join(F.broadcast(buckets), "bucket", "left_semi")
-        staged = staging.stage_subscriptions(seen.select(*raw_columns), tz)
-        days = state.customer_days(staged, as_of).withColumn("bucket", user_bucket(F.col("customer_id")))
-        replace_partitions(days, target, "bucket", ["customer_id", "date"])
+        fold = batch_id % FOLD_EVERY == 0
+        arrived = staging.stage_subscriptions(batch, tz).select(*raw_columns)
+        touched = materialize(spark, arrived.select(F.col("customer_id").alias("_touched")).distinct(), f"{root}/_work/touched-{batch_id}")
+        of_touched = F.col("customer_id").eqNullSafe(F.col("_touched"))
+        earlier = _current_folders(spark, versions_store, batch_id)
+        seen = arrived.unionByName(spark.read.parquet(*earlier).select(*raw_columns)) if earlier else arrived
+        (staging.stage_subscriptions(seen, tz).select(*raw_columns) if fold else arrived).write.mode("overwrite").parquet(
+            f"{versions_store}/batch={batch_id}"
+        )
+        days = state.customer_days(staging.stage_subscriptions(seen.join(touched, of_touched, "left_semi"), tz), as_of)
+        stored = current_customer_days(spark, root, batch_id) if fold else None
+        if stored is not None:
+            days = days.unionByName(stored.join(touched, of_touched, "left_anti"))
+        days.write.mode("overwrite").parquet(f"{root}/customer_day_state/batch={batch_id}")
 
     stream = read_feed_stream(spark, "raw_subscriptions", location, max_files_per_trigger)
     run_to_end(stream.writeStream.foreachBatch(merge), f"{root}/_checkpoints/customer_day_state")
-    return target
+    return current_customer_days(spark, root)
 
 
 def subscription_change_stream_refresh(
@@ -259,5 +271,5 @@ def subscription_change_stream_refresh(
 ) -> DataFrame:
     """End-of-day state kept current from the subscription version stream."""
     root = root or new_workspace(spark, "subscription_change_stream")
-    path = maintain_customer_days(spark, feeds_dir, root, settings.resolved_as_of(), settings.reporting_timezone)
-    return spark.read.parquet(path).select(*state.STATE_COLUMNS)
+    days = maintain_customer_days(spark, feeds_dir, root, settings.resolved_as_of(), settings.reporting_timezone)
+    return days.select(*state.STATE_COLUMNS)

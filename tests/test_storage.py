@@ -229,9 +229,13 @@ def test_history_closes_changed_and_deleted_versions(spark, tmp_path):
     ]
 
 
-def test_history_of_returning_subscriptions_never_overlaps(spark, tmp_path):
+@pytest.mark.parametrize("fold_every", [2, 50])
+def test_history_of_returning_subscriptions_never_overlaps(spark, tmp_path, monkeypatch, fold_every):
+    from mrrflow.plans import storage
     from mrrflow.plans.storage import snapshot_history
 
+    monkeypatch.setattr(storage, "FOLD_EVERY", fold_every)
+
     def row(subscription, mrr, updated_at):
         return (subscription, "A", "pro", "active", ts(1, 1), None, mrr, updated_at)
 

@@ -65,7 +65,7 @@ def test_event_counts_and_first_touch_streams(spark, small_feeds, split_events,
     assert _same(counts.select(*expected.columns), expected)
     monkeypatch.setattr(jobs, "FOLD_EVERY", 2)
     touch = jobs.maintain_first_touch(spark, str(feeds), str(tmp_path / "f"), max_files_per_trigger=1)
-    assert len(jobs._touch_folders(spark, str(tmp_path / "f" / "first_touch"))) == 2
+    assert len(jobs._current_folders(spark, str(tmp_path / "f" / "first_touch"))) == 2
     first = attr.first_touch(build.hits)
     assert touch.count() == first.count()
     got = {(r.customer_id, r.first_touch_ts, r.first_touch_campaign) for r in touch.collect()}
@@ -82,17 +82,21 @@ def test_spend_stream_resolves_restatements(spark, small_feeds, tmp_path):
     assert _same(got.select(*expected.columns), expected)
 
 
-def test_subscription_stream_equals_full_build(spark, small_feeds, tmp_path):
+@pytest.mark.parametrize("fold_every", [2, 50])
+def test_subscription_stream_equals_full_build(spark, small_feeds, tmp_path, monkeypatch, fold_every):
+    monkeypatch.setattr(jobs, "FOLD_EVERY", fold_every)
     feeds = tmp_path / "feeds"
-    _, paths = _split_feed(small_feeds, feeds, "raw_subscriptions", 3)
+    _, paths = _split_feed(small_feeds, feeds, "raw_subscriptions", 4)
     root = str(tmp_path / "state")
     build = Build(spark, small_feeds)
     _write(paths, [0])
     jobs.maintain_customer_days(spark, str(feeds), root, build.as_of, max_files_per_trigger=1)
-    _write(paths, [1, 2])
-    path = jobs.maintain_customer_days(spark, str(feeds), root, build.as_of, max_files_per_trigger=1)
-    got = spark.read.parquet(path).select(*state.STATE_COLUMNS)
-    assert _same(got, build.customer_days)
+    _write(paths, [1, 2, 3])
+    got = jobs.maintain_customer_days(spark, str(feeds), root, build.as_of, max_files_per_trigger=1)
+    assert _same(got.select(*state.STATE_COLUMNS), build.customer_days)
+    # A batch that does not fold stores the days of its own customers only.
+    customers = [{r[0] for r in spark.read.parquet(f"{root}/{t}/batch=3").select("customer_id").collect()} for t in ("versions", "customer_day_state")]
+    assert customers[1] <= customers[0] and len(customers[0]) < build.customer_days.select("customer_id").distinct().count()
 
 
 def test_freshness_stream_equals_batch_check(spark, small_feeds, tmp_path):
