@@ -4,11 +4,17 @@ A rule names a host and a path start (``example.com/de/``); it covers the host
 and its subdomains, and the longest fitting rule wins.  The rules also label the
 examples from which gradient-boosted trees learn what blocked URLs look like:
 length, depth, digit ratio, entropy, parameters and how often URLs with the same
-host suffix are blocked.  URLs that no rule blocks are the allowed examples; without
-the undecided ones, a site with one blocked section would be blocked as a whole.
+host suffix are blocked.
+
+Rules list only some of what should be blocked, so URLs without a rule are not taken for
+allowed ones.  The trees tell listed URLs from those without a rule, and each half of the hosts is
+judged by trees fitted on the other half.  A URL is blocked when they find it nearer to
+listed URLs, which they have not seen either, than to the average URL.  So a site with one blocked
+section is not blocked as a whole, and nothing is where listed URLs look like all others.  URLs that a
+rule allows are exceptions to other rules and teach nothing.
 
 Defined results: a NULL URL, or one without ``://``, has an empty host and path
-and fits no rule; without blocked and allowed examples every undecided URL is
+and fits no rule; where either half of the hosts has no listed URL, or no other, every undecided URL is
 allowed; an empty table gives an empty result; repeated rows get equal results.
 """
 
@@ -23,11 +29,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mrrflow.llm.text import let, lower_ascii, text_or_empty
+from mrrflow.session import new_workspace
+from mrrflow.sources.tables import publish_table
 
 # Verdict and host with path start.
 SITE_RULES = [("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/")]
 SUFFIX_BUCKETS = 1024
 MAX_EXAMPLES = 50_000
+LEAF_URLS = 20
 
 
 def host_of(url: Column) -> Column:
@@ -92,29 +101,62 @@ def judge_urls(
         path_of(F.col(url)).alias("path"),
     ).withColumn("fit", fitting_rule(F.col("host"), F.col("path"), rules))
     features = lexical_features(F.col("url"), F.col("host"), F.col("path"))
-    blocked = F.when(F.col("fit.verdict") == "block", 1.0).otherwise(0.0)
-    suffix = F.pmod(F.xxhash64(F.substring_index("host", ".", -1)), F.lit(SUFFIX_BUCKETS))
-    described = parsed.select("*", blocked.alias("label"), suffix.alias("suffix"), *[c.cast("double").alias(k) for k, c in features.items()])
-
-    by_suffix = described.groupBy("suffix").agg(F.count("label").alias("n"), F.sum("label").alias("n_blocked")).collect()
-    total = sum(r["n"] for r in by_suffix)  # SUFFIX_BUCKETS rows at most
-    n_blocked = sum(r["n_blocked"] for r in by_suffix)
-    if 0 < n_blocked < total:
-        share = n_blocked / total
-        rates = {r["suffix"]: (r["n_blocked"] + 5 * share) / (r["n"] + 5) for r in by_suffix}
-        table = F.array(*[F.lit(float(rates.get(i, share))) for i in range(SUFFIX_BUCKETS)])
-        ready = VectorAssembler(inputCols=[*features, "suffix_rate"], outputCol="features").transform(
-            described.withColumn("suffix_rate", F.get(table, F.col("suffix").cast("int")))
-        )
-        part = F.pmod(F.xxhash64("url", F.lit("example")), F.lit(1_000_000)) < int(1_000_000 * min(1.0, max_examples / total))
-        examples = ready.where(part).select("features", "label").coalesce(8)
-        trees = GBTClassifier(maxIter=12, maxDepth=4, maxBins=64, stepSize=0.3, seed=1).fit(examples)
-        scored = trees.transform(ready).withColumn("block_probability", vector_to_array("probability")[1])
-    else:
-        scored = described.withColumn("block_probability", F.lit(0.0))
+    described = parsed.select(
+        "*",
+        F.when(F.col("fit").isNull(), 0.0).when(F.col("fit.verdict") == "block", 1.0).alias("label"),
+        F.pmod(F.xxhash64("host", F.lit("half")), F.lit(2)).cast("int").alias("half"),
+        F.pmod(F.xxhash64(F.substring_index("host", ".", -1)), F.lit(SUFFIX_BUCKETS)).cast("int").alias("suffix"),
+        *[c.cast("double").alias(k) for k, c in features.items()],
+    )
+    counts = described.groupBy("half", "suffix").agg(F.count("label").alias("n"), F.count_if(F.col("label") == 1).alias("listed"))
+    by_suffix = {(r["half"], r["suffix"]): (r["n"], r["listed"]) for r in counts.collect()}  # 2 * SUFFIX_BUCKETS rows at most
+    scored = _judge_by_trees(described, by_suffix, list(features), max_examples)
     guess = F.when(F.col("block_probability") >= 0.5, "block").otherwise("allow")
     decision = F.struct(
         "host", "path", F.col("fit.rule").alias("rule"), F.coalesce("fit.verdict", guess).alias("verdict"), "block_probability"
     )
     kept = [F.col("row")[c].alias(c) for c in pages.columns if c != "decision"]
     return scored.select(*kept, decision.alias("decision"))
+
+
+def _judge_by_trees(described: DataFrame, by_suffix: dict, features: list[str], max_examples: int) -> DataFrame:
+    """``described`` with ``block_probability``, each half of the hosts judged by what the other half teaches."""
+    total = sum(n for n, _ in by_suffix.values())
+    taught = []  # per half: URLs and listed URLs of the other half
+    rates = []
+    for half in (0, 1):
+        other = {suffix: v for (h, suffix), v in by_suffix.items() if h != half}
+        taught.append((sum(n for n, _ in other.values()), sum(listed for _, listed in other.values())))
+        known = [other.get(i, (0, 0)) for i in range(SUFFIX_BUCKETS)]
+        rates += [F.lit(float(listed / (n + 5))) for n, listed in known]
+    if any(not 0 < listed < n for n, listed in taught):
+        return described.withColumn("block_probability", F.lit(0.0))
+
+    rate = F.get(F.array(*rates), F.col("half") * SUFFIX_BUCKETS + F.col("suffix"))
+    ready = VectorAssembler(inputCols=[*features, "suffix_rate"], outputCol="features").transform(described.withColumn("suffix_rate", rate))
+    picked = F.pmod(F.xxhash64("url", F.lit("example")), F.lit(1_000_000)) < int(1_000_000 * min(1.0, max_examples / total))
+    examples = ready.where(picked & F.col("label").isNotNull()).select("features", "label", "half")
+    examples = publish_table(examples, new_workspace(described.sparkSession, "url-examples"))
+    trees = []
+    for half in (0, 1):
+        boosted = GBTClassifier(maxIter=12, maxDepth=4, maxBins=64, stepSize=0.3, seed=1, minInstancesPerNode=LEAF_URLS)
+        boosted = boosted.setPredictionCol(f"guess{half}").setRawPredictionCol(f"raw{half}").setProbabilityCol(f"listed{half}")
+        trees.append(boosted.fit(examples.where(F.col("half") != half)))
+
+    def listed_by_other_half(urls: DataFrame) -> DataFrame:
+        both = trees[1].transform(trees[0].transform(urls))
+        chosen = F.when(F.col("half") == 0, F.col("listed0")).otherwise(F.col("listed1"))
+        return both.withColumn("listed", vector_to_array(chosen)[1])
+
+    judged = listed_by_other_half(examples).groupBy("half").agg(F.avg("listed"), F.avg(F.when(F.col("label") == 1, F.col("listed"))))
+    average, of_listed = {}, {}
+    for half, every, listed in judged.collect():
+        average[half], of_listed[half] = every, listed if listed is not None else every
+
+    def nearness(half: int) -> Column:
+        if of_listed.get(half, 0.0) - average.get(half, 0.0) < 1e-6:
+            return F.lit(0.0)
+        return (F.col("listed") - F.lit(average[half])) / F.lit(of_listed[half] - average[half])
+
+    near = F.when(F.col("half") == 0, nearness(0)).otherwise(nearness(1))
+    return listed_by_other_half(ready).withColumn("block_probability", F.greatest(F.lit(0.0), F.least(F.lit(1.0), near)))

@@ -342,3 +342,14 @@ def test_urls_follow_the_longest_rule(spark):
         rule, verdict = expected[r.url]
         assert r.decision.rule == rule and r.decision.verdict in ({verdict} if verdict else {"allow", "block"})
     assert url_filter.judge_urls(pages.limit(0)).count() == 0
+
+
+def test_trees_find_urls_of_a_hidden_rule_and_spare_mixed_sites(spark):
+    # Made-up sites: every host under "bad" should be blocked, but rules list only three of four;
+    # of each host under "mixed" only one section in eight is listed.
+    rows = [(f"https://s{h}.{end}/{'de' if i % 8 == 0 else 'en'}/{i * 37 % 1000}",) for end in ("bad", "mixed", "good") for h in range(40) for i in range(40)]
+    listed = [("block", f"s{h}.bad/") for h in range(40) if h % 4] + [("block", "mixed/de/")]
+    judged = url_filter.judge_urls(spark.createDataFrame(rows, "url string"), rules=listed).select("url", "decision.*").collect()
+    blocked = {end: [r.verdict == "block" for r in judged if r.rule is None and r.host.endswith(end)] for end in ("bad", "mixed", "good")}
+    assert len(blocked["bad"]) == 400 and sum(blocked["bad"]) > 360
+    assert sum(blocked["mixed"]) < 0.05 * len(blocked["mixed"]) and not any(blocked["good"])
