@@ -16,6 +16,7 @@ FEED_TABLES = (
     "raw_customers",
     "raw_devices",
     "raw_payment_instruments",
+    "raw_sessions",
     "raw_subscription_events",
 )
 
