@@ -1,5 +1,7 @@
 """Physical plans: pushed-down scans, no Python UDFs, no cartesian products, shuffles where expected."""
 
+import re
+
 import pytest
 
 from mrrflow.plans.build import Build
@@ -28,11 +30,16 @@ def test_scans_read_only_needed_columns(build):
 
 
 def test_lifecycle_windows_share_one_customer_shuffle(build):
-    import re
-
     plan = _plan(build.lifecycle)
     assert len(re.findall(r"hashpartitioning\(customer_id#\d+, \d+\)", plan)) == 1
-    assert len(re.findall(r"hashpartitioning\(customer_id#\d+, date#\d+, \d+\)", plan)) == 1
+    assert len(re.findall(r"hashpartitioning\(customer_id#\d+, month#\d+, \d+\)", plan)) == 1
+    assert "date" not in "".join(re.findall(r"hashpartitioning\([^)]*\)", plan))
+
+
+@pytest.mark.parametrize("name", ["lifecycle", "customer_days"])
+def test_days_are_made_from_spans_after_every_shuffle_and_sort(build, name):
+    plan = _plan(getattr(build, name))
+    assert plan.index("Generate explode(sequence(from") < min(plan.index("Exchange"), plan.index("Sort "))
 
 
 def test_purchase_lookback_join_is_keyed_by_customer_and_day(build):
