@@ -42,6 +42,17 @@ def test_days_are_made_from_spans_after_every_shuffle_and_sort(build, name):
     assert plan.index("Generate explode(sequence(from") < min(plan.index("Exchange"), plan.index("Sort "))
 
 
+def test_state_is_dealt_to_writers_as_spans(build, tmp_path):
+    from mrrflow.operators import state
+    from mrrflow.sources.tables import publish_table
+
+    spans = publish_table(build.customer_spans, str(tmp_path / "spans"))
+    dealt = state.deal_by_month(spans)
+    plan = _plan(dealt)
+    assert plan.index("Generate explode(sequence(from") < plan.index("rangepartitioning(month")
+    assert dealt.exceptAll(build.customer_days).isEmpty() and build.customer_days.exceptAll(dealt).isEmpty()
+
+
 def test_purchase_lookback_join_is_keyed_by_customer_and_day(build):
     from mrrflow.operators import attribution as attr
 
