@@ -42,6 +42,13 @@ def test_days_are_made_from_spans_after_every_shuffle_and_sort(build, name):
     assert plan.index("Generate explode(sequence(from") < min(plan.index("Exchange"), plan.index("Sort "))
 
 
+def test_competing_spans_become_days_last(build):
+    from mrrflow.operators import reports, state
+
+    plan = _plan(reports.competing_terms(state.clip_terms(build.stg_subscriptions, None, build.as_of)))
+    assert plan.index("Generate explode(sequence(span") < min(plan.index("Exchange"), plan.index("Sort "))
+
+
 def test_state_is_dealt_to_writers_as_spans(build, tmp_path):
     from mrrflow.operators import state
     from mrrflow.sources.tables import publish_table
