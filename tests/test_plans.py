@@ -60,6 +60,17 @@ def test_state_is_dealt_to_writers_as_spans(build, tmp_path):
     assert dealt.exceptAll(build.customer_days).isEmpty() and build.customer_days.exceptAll(dealt).isEmpty()
 
 
+def test_lookbacks_pair_no_purchase_with_its_hits(build, monkeypatch):
+    from mrrflow.operators import attribution, marketing
+
+    def pairing(*_):
+        raise AssertionError("pairs every purchase with all hits before it")
+
+    monkeypatch.setattr(attribution, "touches_before", pairing)
+    rows = marketing.lookback_sensitivity(build.first_purchases, build.hits).orderBy("lookback_days").collect()
+    assert [r.lookback_days for r in rows] == [7, 14, 30, 60] and 0 < rows[0].attributed <= rows[3].attributed <= rows[3].buyers
+
+
 def test_purchase_lookback_join_is_keyed_by_customer_and_day(build):
     from mrrflow.operators import attribution as attr
 
