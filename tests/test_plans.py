@@ -60,6 +60,13 @@ def test_state_is_dealt_to_writers_as_spans(build, tmp_path):
     assert dealt.exceptAll(build.customer_days).isEmpty() and build.customer_days.exceptAll(dealt).isEmpty()
 
 
+def test_subscriptions_are_counted_by_month_before_they_are_shuffled(build):
+    from mrrflow.operators import kpis
+
+    for counted in (kpis.daily_active_subscriptions(build.customer_days), kpis.daily_subscription_metrics(build.lifecycle)):
+        assert not re.search(r"hashpartitioning\(date#\d+, subscription_id", _plan(counted))
+
+
 def test_lookbacks_pair_no_purchase_with_its_hits(build, monkeypatch):
     from mrrflow.operators import attribution, marketing
 
