@@ -198,3 +198,16 @@ def test_features_ignore_versions_written_later(spark):
     ]
     before = features(SUBSCRIPTION_ROWS)
     assert before and features(SUBSCRIPTION_ROWS + later) == before
+
+
+def _rounded(df):
+    columns = [F.round(c, 9).alias(c) if kind == "double" else F.col(c) for c, kind in df.dtypes]
+    return sorted(map(str, df.select(columns).collect()))
+
+
+def test_churn_scores_of_spans_equal_those_of_their_days(build):
+    until, on = dt.date(2025, 6, 30), dt.date(2025, 8, 15)
+    by_day = models.churn_propensity(build.lifecycle, build.known_lifecycle, until, on)
+    by_span = models.churn_propensity(build.lifecycle_spans, build.known_lifecycle_spans, until, on)
+    expected = {r.customer_id: r.churn_probability for r in by_day.collect()}
+    assert expected and {r.customer_id: r.churn_probability for r in by_span.collect()} == pytest.approx(expected, abs=1e-6)
