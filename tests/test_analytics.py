@@ -211,3 +211,9 @@ def test_churn_scores_of_spans_equal_those_of_their_days(build):
     by_span = models.churn_propensity(build.lifecycle_spans, build.known_lifecycle_spans, until, on)
     expected = {r.customer_id: r.churn_probability for r in by_day.collect()}
     assert expected and {r.customer_id: r.churn_probability for r in by_span.collect()} == pytest.approx(expected, abs=1e-6)
+
+
+def test_trial_features_of_spans_equal_those_of_their_days(build):
+    customers, hits = build.feeds.customers(), build.hits
+    by_day = _rounded(models.trial_starts_with_features(build.lifecycle, build.known_lifecycle, customers, hits))
+    assert by_day and _rounded(models.trial_starts_with_features(build.lifecycle_spans, build.known_lifecycle_spans, customers, hits)) == by_day
