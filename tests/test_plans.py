@@ -100,3 +100,9 @@ def test_refresh_merge_reads_only_the_window_days(spark, build, tmp_path):
     merged.write.format("noop").mode("overwrite").save()
     plan = _plan(merged).lower()
     assert "dynamicpruningexpression" in plan
+
+
+def test_status_spells_need_no_days(build):
+    from mrrflow.plans import subscriptions
+
+    assert "sequence(from" not in _plan(subscriptions.customer_status_spells(build.spark, build.feeds.location))
