@@ -286,3 +286,34 @@ def test_refresh_equals_full_build_when_changes_fall_inside_the_lookback(spark,
     refreshed = spark.read.parquet(target).select(*state.STATE_COLUMNS)
     full = state.customer_days(staged, d(1, 11))
     assert refreshed.exceptAll(full).count() == 0 and full.exceptAll(refreshed).count() == 0
+
+
+def test_a_refresh_keeps_the_rows_it_does_not_recompute(spark, tmp_path):
+    """The rows kept beside the recomputed spans are those of a merge by customer and day, NULL customers included."""
+    staged = staging.stage_subscriptions(subscriptions_df(spark, SUBSCRIPTION_ROWS))
+    prior = state.customer_days(staged, d(1, 10))
+    prior = prior.unionByName(prior.withColumn("customer_id", F.lit("gone"))).unionByName(
+        prior.withColumn("customer_id", F.lit(None).cast("string"))
+    )
+    prior.write.parquet(str(tmp_path / "prior"))
+    prior = spark.read.parquet(str(tmp_path / "prior"))
+    spans = state.customer_spans(staged, d(1, 9), d(1, 3))
+    kept = incremental.rows_outside(prior, spans, str(tmp_path / "left"))
+    merged = incremental.merge_window(prior, state.spans_to_days(spans))
+    found = state.spans_to_days(spans).unionByName(kept)
+    assert kept.where("customer_id = 'gone'").count() > 0
+    assert sorted(map(tuple, found.collect()), key=str) == sorted(map(tuple, merged.select(found.columns).collect()), key=str)
+
+
+def test_old_columns_are_brought_up_to_date_without_a_shuffle(spark, tmp_path, monkeypatch):
+    from mrrflow.sources import versions
+
+    target = _stored_state(spark, tmp_path, SUBSCRIPTION_ROWS, d(1, 10))
+    dealt = []
+    write = versions.write_partitioned
+    monkeypatch.setattr(versions, "write_partitioned", lambda *a, **k: dealt.append(k.get("is_dealt")) or write(*a, **k))
+    schema = incremental.state_schema(spark)
+    schema.add("channel", "string")
+    incremental.align_table(incremental.state_table(spark, target), schema)
+    assert dealt == [True]
+    assert incremental.state_table(spark, target).read().where("channel IS NULL").count() == spark.read.parquet(target).count()
