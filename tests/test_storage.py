@@ -317,3 +317,21 @@ def test_old_columns_are_brought_up_to_date_without_a_shuffle(spark, tmp_path, m
     incremental.align_table(incremental.state_table(spark, target), schema)
     assert dealt == [True]
     assert incremental.state_table(spark, target).read().where("channel IS NULL").count() == spark.read.parquet(target).count()
+
+
+def test_drift_is_looked_for_only_where_rows_differ(spark, tmp_path):
+    day, stamp = dt.date(2025, 3, 5), dt.datetime(2025, 3, 1)
+    rows = [(f"c{i}", "pro", "active", None, day, None, stamp, f"s{i}") for i in range(400)]
+    names = "customer_id string, plan_id string, status string, mrr decimal(28,9), current_term_start_date date, current_term_end_date date, updated_at timestamp, subscription_id string"
+    spans = state.customer_spans(spark.createDataFrame(rows, names), dt.date(2025, 4, 20))
+    full = state.spans_to_days(spans)
+    # A NULL that changes places with a value, a row too few and a row too many
+    swapped = (F.col("customer_id") == "c7") & (F.col("date") == "2025-03-09")
+    refreshed = full.withColumns({"plan_id": F.when(swapped, None).otherwise(F.col("plan_id"))}).where("NOT (customer_id = 'c8' AND date = '2025-04-02')")
+    refreshed = refreshed.unionByName(full.where("customer_id = 'c9' AND date = '2025-04-20'").withColumn("date", F.lit(dt.date(2025, 4, 21))))
+    mine, theirs = incremental.differing_rows(refreshed, spans, str(tmp_path / "differing"))
+    assert mine.count() < full.count() / 10 and theirs.count() < full.count() / 10
+    found = incremental.drift_report(mine, theirs).collect()
+    assert {(r.customer_id, str(r.date), r.kind) for r in found} == {
+        ("c7", "2025-03-09", "changed"), ("c8", "2025-04-02", "only_full"), ("c9", "2025-04-21", "only_refresh")
+    }
