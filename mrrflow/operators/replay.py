@@ -8,10 +8,11 @@ The stored table's latest day after run ``d`` is the latest day up to ``d``
 covered by any version known at ``d``.  It depends on the feed only, so every
 window start is known before any run.  Window starts never move back, so what
 run ``d`` can change is little: the new day ``d``, and the days of its window
-covered by versions written on ``d``.  Each run stores just these claims, in a
-folder of its own.  A customer-day's state after run ``d`` is the best claim of
-the runs up to ``d``, so every day's table can be read back at any time, and a
-stopped replay goes on with the runs that have no complete folder.
+covered by versions written on ``d``.  Each run stores just the versions written
+on its day with the first day they claim, in a folder of its own.  A customer-day's
+state after run ``d`` is the best claim of the runs up to ``d``, so every day's table
+can be read back at any time, and a stopped replay goes on with the runs that have
+no complete folder.
 """
 
 from __future__ import annotations
@@ -100,30 +101,26 @@ def window_starts(calendar, lookback_days: int):
 
 
 def run_claims(versions: DataFrame, run: dt.date, window_start: dt.date, first: dt.date) -> DataFrame:
-    """The customer-days that one run can change, each with its best version among those that can change it.
+    """The versions that became known by ``run`` (on the first run: up to it), with the first day each may win.
 
-    Versions written on the run's day (on the first run: up to it) claim their
-    days of the window, older ones only the run's own day.
+    They claim their days of the run's window.  Every later run adds its own day while their term lasts, so a
+    version's claim is one span of days, which only grows at its end and need not be stored again.
     """
-    is_new = F.lit(run == first) | (F.col("known_date") == F.lit(run))
-    known = versions.filter(
-        (F.col("known_date") <= F.lit(run))
-        & (F.col("current_term_start_date") <= F.lit(run))
-        & (is_new | F.col("current_term_end_date").isNull() | (F.col("current_term_end_date") >= F.lit(run)))
-    )
-    claimed = known.withColumn(
-        "valid_from", F.greatest("current_term_start_date", F.when(is_new, F.lit(window_start)).otherwise(F.lit(run)))
-    ).withColumn("valid_to", F.least(F.coalesce("current_term_end_date", F.lit(run)), F.lit(run)))
-    return state.resolve_customer_days(state.expand_terms(claimed))
+    is_new = F.col("known_date") <= F.lit(run) if run == first else F.col("known_date") == F.lit(run)
+    claimed = versions.filter(is_new).withColumn("claimed_from", F.greatest("current_term_start_date", F.lit(window_start)))
+    ends = F.col("current_term_end_date")
+    return claimed.filter(F.col("current_term_start_date").isNotNull() & (ends.isNull() | (ends >= F.col("claimed_from"))))
 
 
 def table_after(spark: SparkSession, target: str, run: dt.date | None = None) -> DataFrame:
     """The state table as it stood after ``run`` (default: after the last stored run)."""
-    schema = T.StructType(state_schema(spark).fields + [T.StructField("run", T.DateType())])
-    claims = spark.read.schema(schema).parquet(target)
-    if run is not None:
-        claims = claims.filter(F.col("run") <= F.lit(run))
-    return state.resolve_customer_days(claims)
+    added = [T.StructField("claimed_from", T.DateType()), T.StructField("run", T.DateType())]
+    kept = [field for field in state_schema(spark) if field.name not in ("date", "is_active", "is_trial")]
+    claims = spark.read.schema(T.StructType(kept + added)).parquet(target)
+    run = run or max(dt.date.fromisoformat(day) for day in complete_partitions(spark, target, "run"))
+    known = claims.filter((F.col("run") <= F.lit(run)) & (F.col("claimed_from") <= F.lit(run)))
+    last = F.least(F.coalesce("current_term_end_date", F.lit(run)), F.lit(run))
+    return state.spans_to_days(state.winning_spans(known.withColumns({"valid_from": F.col("claimed_from"), "valid_to": last})))
 
 
 def replay_daily_refresh(
@@ -143,7 +140,9 @@ def replay_daily_refresh(
     days run by this call; read the table with ``table_after``.
     """
     done = complete_partitions(spark, target, "run")
-    versions = publish_table(known_versions(raw_subscriptions, tz), f"{target.rstrip('/')}_versions-{uuid.uuid4().hex[:12]}")
+    # Ordered by day, so that a run reads little more than its own versions.
+    by_day = known_versions(raw_subscriptions, tz).repartitionByRange("known_date", "subscription_id").sortWithinPartitions("known_date")
+    versions = publish_table(by_day, f"{target.rstrip('/')}_versions-{uuid.uuid4().hex[:12]}")
     pending = [
         (run, start or run)
         for run, start in window_starts(run_calendar(versions, first, last), lookback_days)
