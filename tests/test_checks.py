@@ -78,3 +78,13 @@ def test_duplicate_check_reads_the_stored_table(spark, small_feeds, tmp_path):
     spark.createDataFrame(rows, "customer_id string, subscription_id string, date date").write.parquet(str(tmp_path / "state"))
     found = duplicate_customer_day_check(spark, small_feeds, target=str(tmp_path / "state")).collect()
     assert {tuple(r) for r in found} == {("A", day, 2), (None, day, 2)}
+
+
+def test_keys_with_a_date_are_counted_by_month(spark):
+    other = dt.date(2024, 1, 31)
+    rows = [("a", DAY), ("a", DAY), ("a", other), ("a", None), ("a", None), (None, None), (None, other)]
+    df = spark.createDataFrame(rows, "c string, d date").repartition(3)
+    counted = quality.rows_per_key(df, ["c", "d"])
+    assert {tuple(r) for r in counted.collect()} == {("a", DAY, 2), ("a", other, 1), ("a", None, 2), (None, None, 1), (None, other, 1)}
+    plan = counted._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(c#" in plan and ", d#" not in plan.split("hashpartitioning(")[1].split(")")[0]
