@@ -98,9 +98,15 @@ class RowChecks:
         return spark.createDataFrame(rows, CHECK_REPORT)
 
 
+def _stored_once(build: Build) -> Build:
+    """``build`` with what several checks read stored first, the customer-days as spans."""
+    staged = ("stg_subscriptions", "stg_transactions", "stg_web_events", "stg_marketing_spend")
+    return build.store(new_workspace(build.spark, "checked_relations"), *staged, "customer_spans", "lifecycle", "attribution")
+
+
 def check_not_null_columns(spark: SparkSession, feeds_dir: str, settings: Settings = REPORTING_CLOSE) -> DataFrame:
     """NULL counts of the declared never-NULL columns (0 is a pass)."""
-    return not_null_checks(Build(spark, feeds_dir, settings))
+    return not_null_checks(_stored_once(Build(spark, feeds_dir, settings)))
 
 
 def unique_key_checks(build: Build) -> DataFrame:
@@ -124,7 +130,7 @@ def accepted_value_checks(build: Build) -> DataFrame:
 
 def check_accepted_values(spark: SparkSession, feeds_dir: str, settings: Settings = REPORTING_CLOSE) -> DataFrame:
     """Values outside the declared sets, with row counts."""
-    return accepted_value_checks(Build(spark, feeds_dir, settings))
+    return accepted_value_checks(_stored_once(Build(spark, feeds_dir, settings)))
 
 
 CHECK_ACCEPTED_VALUES_SQL = with_ctes(
@@ -261,7 +267,7 @@ def data_quality_suite(spark: SparkSession, feeds_dir: str, settings: Settings =
         "stg_transactions",
         "stg_web_events",
         "stg_marketing_spend",
-        "customer_days",
+        "customer_spans",
         "lifecycle",
         "attribution",
     )

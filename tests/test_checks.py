@@ -88,3 +88,12 @@ def test_keys_with_a_date_are_counted_by_month(spark):
     assert {tuple(r) for r in counted.collect()} == {("a", DAY, 2), ("a", other, 1), ("a", None, 2), (None, None, 1), (None, other, 1)}
     plan = counted._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning(c#" in plan and ", d#" not in plan.split("hashpartitioning(")[1].split(")")[0]
+
+
+def test_checks_build_the_lifecycle_once(spark, small_feeds, monkeypatch):
+    from mrrflow.plans.quality import check_not_null_columns
+
+    stored = []
+    monkeypatch.setattr("mrrflow.plans.build.publish_table", lambda df, path: stored.append(path.rsplit("/", 1)[1]) or df)
+    check_not_null_columns(spark, small_feeds)
+    assert {"stg_subscriptions", "customer_spans", "lifecycle", "attribution"} <= set(stored)
