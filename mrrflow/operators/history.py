@@ -1,15 +1,16 @@
 """Version history (type-2 slowly changing dimension) of the billing system's subscriptions.
 
-Each extract is applied with one full outer join of every subscription's latest
-version and the extract on ``subscription_id``.  Superseded versions never change
-and are not read again.
+Extracts are applied with one full outer join of every subscription's latest version
+and its rows of all the extracts on ``subscription_id``.  Superseded versions never
+change and are not read again.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mrrflow.functions import keep_best
@@ -27,42 +28,108 @@ SOURCE_COLUMNS = (
 HISTORY_COLUMNS = SOURCE_COLUMNS + ("valid_from", "valid_to")
 
 
-def latest_per_subscription(extract: DataFrame) -> DataFrame:
-    """The latest ``updated_at`` row of each subscription in one extract."""
-    others = [c for c in SOURCE_COLUMNS if c not in ("subscription_id",)]
-    return keep_best(
-        extract, ["subscription_id"], [F.col("updated_at"), *[F.col(c) for c in others if c != "updated_at"]], others
-    )
+RECORD = (
+    "struct<subscription_id: string, customer_id: string, plan_id: string, status: string, current_term_start: timestamp,"
+    " current_term_end: timestamp, mrr: decimal(28,9), updated_at: timestamp, valid_from: timestamp, valid_to: timestamp,"
+    " is_latest: boolean, step: int>"
+)
+
+
+def delivered_rows(extracts: DataFrame, times: Sequence[dt.datetime]) -> DataFrame:
+    """``rows`` of each subscription: the latest ``updated_at`` row of every extract that has it, with the extract's ``step`` in ``times``."""
+    others = [c for c in SOURCE_COLUMNS if c not in ("subscription_id", "updated_at")]
+    # Dealt by subscription once, for both the choice of a row per extract and the collection of a subscription's rows.
+    dealt = extracts.where(F.col("subscription_id").isNotNull()).repartition("subscription_id")
+    order = [F.col("updated_at"), *[F.col(c) for c in others]]
+    rows = keep_best(dealt, ["subscription_id", "extracted_at"], order, ["updated_at", *others])
+    step = F.array_position(F.array(*[F.lit(t) for t in times]), F.col("extracted_at")).cast("int") - 1
+    row = F.struct(step.alias("step"), "extracted_at", *SOURCE_COLUMNS)
+    return rows.groupBy("subscription_id").agg(F.array_sort(F.collect_list(row)).alias("rows"))
 
 
-def apply_extract(latest: DataFrame, extract: DataFrame, extracted_at: dt.datetime | F.Column) -> DataFrame:
-    """The versions after one extract that were not superseded before it, with ``is_latest`` and ``changed``.
+def _with_value(value: Column, then: Callable[[Column], Column]) -> Column:
+    """``then(value)``, with ``value`` worked out once however often it is used."""
+    return F.get(F.transform(F.array(value), then), F.lit(0))
+
+
+def apply_extracts(latest: DataFrame, extracts: DataFrame, times: Sequence[dt.datetime], all_at_first: bool = False) -> DataFrame:
+    """What the extracts taken at ``times``, oldest first, change in the history, with the ``step`` (from 0) of the extract that did.
 
     ``latest`` holds the latest version of every subscription, open or closed.  A
     subscription without an open version, or with a strictly newer ``updated_at``,
     opens a version.  It starts at its ``updated_at``, or at the extract time where the
     last version started or ended no earlier; an open version before it ends there.  An
-    open version whose subscription left the extract ends at the extract time.  Versions
-    that the extract opened, ended or superseded are ``changed``.
+    open version whose subscription left the extract ends at the extract time.
+
+    A version has a row for each extract that opened, ended or superseded it; after an extract it is as its last row
+    up to there says, and superseded unless ``is_latest``.  With ``all_at_first``, versions that the first extract left
+    unchanged have a row for it too.  All extracts are applied in one pass, so that a subscription is moved once,
+    however many extracts there are.
     """
-    at = extracted_at if isinstance(extracted_at, F.Column) else F.lit(extracted_at)
-    o, c = latest.alias("o"), latest_per_subscription(extract).alias("c")
-    j = o.join(c, F.col("o.subscription_id") == F.col("c.subscription_id"), "full")
-    known, delivered = F.col("o.subscription_id").isNotNull(), F.col("c.subscription_id").isNotNull()
-    is_open = known & F.col("o.valid_to").isNull()
-    opens = delivered & (~is_open | (F.col("c.updated_at") > F.col("o.updated_at")))
-    last = F.greatest("o.valid_from", "o.valid_to")
-    start = F.when(last >= F.col("c.updated_at"), at).otherwise(F.col("c.updated_at"))
-    end = F.when(is_open & opens, start).when(is_open & ~delivered, at).otherwise(F.col("o.valid_to"))
-
-    def version(side: str, valid_from, valid_to, is_latest, changed):
-        values = [F.col(f"{side}.{k}").alias(k) for k in SOURCE_COLUMNS]
-        added = {"valid_from": valid_from, "valid_to": valid_to, "is_latest": is_latest, "changed": changed}
-        return F.struct(*values, *[c.alias(name) for name, c in added.items()])
-
-    before = F.when(known, version("o", F.col("o.valid_from"), end, ~opens, opens | (is_open & ~delivered)))
-    opened = F.when(opens, version("c", start, F.lit(None).cast("timestamp"), F.lit(True), F.lit(True)))
-    return j.select(F.explode(F.array(before, opened)).alias("v")).filter(F.col("v").isNotNull()).select("v.*")
+    at = F.array(*[F.lit(t) for t in times])
+
+    def record(version: Column, valid_from: Column, valid_to: Column, is_latest: bool, step: Column) -> Column:
+        return F.struct(
+            *[version[c].alias(c) for c in SOURCE_COLUMNS],
+            valid_from.alias("valid_from"),
+            valid_to.alias("valid_to"),
+            F.lit(is_latest).alias("is_latest"),
+            step.alias("step"),
+        ).cast(RECORD)
+
+    def is_open(version: Column) -> Column:
+        return version.isNotNull() & version["valid_to"].isNull()
+
+    def left_out(done: Column, step: Column) -> Column:
+        """The end of the open version if an extract before ``step`` was without its subscription, else NULL."""
+        missed = done["seen"] + 1
+        version = done["last"]
+        ended = record(version, version["valid_from"], F.get(at, missed), True, missed)
+        return F.when(is_open(version) & (missed < step), ended)
+
+    def deliver(done: Column, row: Column) -> Column:
+        ended = left_out(done, row["step"])
+        return _with_value(F.struct(ended.alias("ended"), F.coalesce(ended, done["last"]).alias("last")), lambda v: open_next(done, row, v))
+
+    def open_next(done: Column, row: Column, version: Column) -> Column:
+        last = version["last"]
+        opens = ~is_open(last) | (row["updated_at"] > last["updated_at"])
+        reached = F.greatest(last["valid_from"], last["valid_to"])
+        start = F.when(reached >= row["updated_at"], row["extracted_at"]).otherwise(row["updated_at"])
+        opened = F.when(opens, record(row, start, F.lit(None), True, row["step"]))
+        return _with_value(opened, lambda opened: add(done, row, version, opened))
+
+    def add(done: Column, row: Column, version: Column, opened: Column) -> Column:
+        last = version["last"]
+        before = record(last, last["valid_from"], F.coalesce(last["valid_to"], opened["valid_from"]), False, row["step"])
+        changes = F.array(version["ended"], F.when(opened.isNotNull() & last.isNotNull(), before), opened)
+        return F.struct(
+            F.coalesce(opened, last).alias("last"),
+            row["step"].alias("seen"),
+            F.concat(done["changes"], F.array_compact(changes)).alias("changes"),
+        )
+
+    def finish(done: Column) -> Column:
+        return F.concat(done["changes"], F.array_compact(F.array(left_out(done, F.lit(len(times))))))
+
+    known = F.struct(*HISTORY_COLUMNS, F.lit(True).alias("is_latest"), F.lit(0).alias("step")).cast(RECORD)
+    known = latest.select(F.col("subscription_id").alias("_id"), known.alias("known"))
+    both = known.join(delivered_rows(extracts, times), F.col("_id") == F.col("subscription_id"), "full")
+    nothing = F.array().cast(f"array<{RECORD}>")
+    begin = F.struct(F.col("known").alias("last"), F.lit(-1).alias("seen"), nothing.alias("changes"))
+    changes = F.aggregate(F.coalesce("rows", F.array()), begin, deliver, finish)
+    if all_at_first:
+        is_changed = F.exists("changes", lambda change: change["step"] == 0)
+        unchanged = F.when(F.col("known").isNotNull() & ~is_changed, F.col("known"))
+        return both.select("known", changes.alias("changes")).select(
+            F.inline(F.concat("changes", F.array_compact(F.array(unchanged))))
+        )
+    return both.select(F.inline(changes))
+
+
+def apply_extract(latest: DataFrame, extract: DataFrame, extracted_at: dt.datetime) -> DataFrame:
+    """The versions after one extract that were not superseded before it: ``apply_extracts`` of this one, changed or not."""
+    return apply_extracts(latest, extract.withColumn("extracted_at", F.lit(extracted_at)), [extracted_at], all_at_first=True)
 
 
 def as_of(history: DataFrame, instant: dt.datetime | F.Column) -> DataFrame:

@@ -256,6 +256,30 @@ def test_history_of_returning_subscriptions_never_overlaps(spark, tmp_path, monk
         ]
 
 
+def test_waiting_extracts_are_applied_in_one_pass_with_the_history_after_each(spark, tmp_path, monkeypatch):
+    from mrrflow.plans import storage
+
+    def row(subscription, mrr, updated_at):
+        return (subscription, "A", "pro", "active", ts(1, 1), None, mrr, updated_at)
+
+    # Made-up extracts: each lists only some subscriptions, so that versions end and return all the time.
+    listed = [["s1", "s2"], ["s3"], ["s1", "s3"], ["s2"], ["s1", "s2", "s3"]]
+    parts = [_extract(spark, ts(2, 1 + i), [row(s, str(40 + i), ts(1, 1 + i // 2)) for s in names]) for i, names in enumerate(listed)]
+    reads = []
+    read = storage.latest_versions
+    monkeypatch.setattr(storage, "latest_versions", lambda spark, root, step: reads.append(step) or read(spark, root, step))
+    together, single = str(tmp_path / "together"), str(tmp_path / "single")
+    extracts = parts[0]
+    for part in parts[1:]:
+        extracts = extracts.unionByName(part)
+    storage.snapshot_history(spark, extracts, together)
+    assert reads == [-1, len(parts) - 1]  # before the pass, and for the result
+    for i, part in enumerate(parts):
+        storage.snapshot_history(spark, part, single)
+        after = [sorted(map(str, storage.stored_history(spark, root, i).drop("step", "is_latest").collect())) for root in (together, single)]
+        assert after[0] == after[1]
+
+
 def test_freshness_grades(spark):
     checked = dt.datetime(2024, 1, 2, 0, 0)
     rows = []
