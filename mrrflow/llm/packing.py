@@ -44,6 +44,9 @@ REMEMBERED = 600_000
 # str.split() also splits at these four, which the tokenizer takes for punctuation.
 NOT_SPACE = "\x1c\x1d\x1e\x1f"
 
+# Stands between words that are asked for together.
+MARK = "|"
+
 _encoders: dict[str, WordEncoder] = {}
 
 
@@ -84,6 +87,21 @@ class WordEncoder:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False) if texts else []
         return [np.array(e.ids, "<u4").tobytes() for e in found]
 
+    def _ask_words(self, words: list[str]) -> list[bytes]:
+        """The ids of each word.  Many words are asked for as one text, with a mark between them that is a token of its own."""
+        mark = np.frombuffer(self._ask([MARK])[0], "<u4")
+        if len(mark) != 1:
+            return self._ask(words)
+        groups = [words[i : i + 500] for i in range(0, len(words), 500)]
+        found = []
+        for group, ids in zip(groups, self._ask([f" {MARK} ".join(group) for group in groups])):
+            ends = (4 * np.flatnonzero(np.frombuffer(ids, "<u4") == mark)).tolist()
+            if len(ends) == len(group) - 1:
+                found += [ids[start:end] for start, end in zip([0, *[end + 4 for end in ends]], [*ends, len(ids)])]
+            else:  # a word holds the mark
+                found += self._ask(group)
+        return found
+
     def _learn(self, words: set[str]) -> None:
         if len(self.known) > REMEMBERED:
             self.known.clear()
@@ -93,7 +111,10 @@ class WordEncoder:
         ended = [w for w in new if w[-1] in ",." and w[-2:-1].isalpha()]
         needed = {w for w in new if not (w[-1] in ",." and w[-2:-1].isalpha())} | {w[:-1] for w in ended} | {",", "."}
         asked = [w for w in needed if w not in known]
-        known.update(zip(asked, self._ask(asked)))
+        marked = [w for w in asked if MARK in w]
+        plain = [w for w in asked if MARK not in w]
+        known.update(zip(marked, self._ask(marked)))
+        known.update(zip(plain, self._ask_words(plain)))
         known.update((w, known[w[:-1]] + known[w[-1]]) for w in ended)
 
 

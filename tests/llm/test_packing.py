@@ -33,6 +33,18 @@ def test_pieces_hold_the_tokens_of_every_text(docs):
         assert found[i] == [*tokenizer.encode(text or "", add_special_tokens=False).ids, packing.END_ID], text
 
 
+def test_new_words_are_asked_for_together_with_the_ids_each_has_alone():
+    with open(packing.tokenizer_file(), encoding="utf-8") as file:
+        encoder = packing.WordEncoder(file.read())
+    # Made-up words, some with the mark that stands between words, some with letters that the tokenizer changes.
+    words = [f"wo{i:x}rd" for i in range(1500)] + ["a|b", "|", "||", "é", "e\u0301", "ΟΔΟΣ", "\u0301x", "日本", "'s", "don't"]
+    alone = b"".join(encoder._ask(words))
+    asked, ask = [], encoder._ask
+    encoder._ask = lambda texts: asked.extend(texts) or ask(texts)
+    assert encoder.encode([" ".join(words)]) == [alone]
+    assert len(asked) < 20
+
+
 def test_sequences_are_gapless_and_hold_every_piece(docs):
     pieces = packing.cut_documents(docs)
     packed = packing.pack(pieces)
