@@ -32,7 +32,7 @@ def test_scans_read_only_needed_columns(build):
 def test_lifecycle_windows_share_one_customer_shuffle(build):
     plan = _plan(build.lifecycle)
     assert len(re.findall(r"hashpartitioning\(customer_id#\d+, \d+\)", plan)) == 1
-    assert len(re.findall(r"hashpartitioning\(customer_id#\d+, month#\d+, \d+\)", plan)) == 1
+    assert "month" not in "".join(re.findall(r"hashpartitioning\([^)]*\)", plan))
     assert "date" not in "".join(re.findall(r"hashpartitioning\([^)]*\)", plan))
 
 

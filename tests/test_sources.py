@@ -60,3 +60,18 @@ def test_upsert_replaces_matching_keys_and_keeps_the_rest(spark, tmp_path):
     upsert(updates, target, ["k", "date"], "date", str(tmp_path / "w2"))
     got = sorted((r.k or "", r.date, r.v) for r in spark.read.parquet(target).collect())
     assert got == [("", day1, 20), ("a", day1, 1), ("b", day2, 3), ("c", day1, 30)]
+
+
+def test_days_are_stored_with_short_times_whatever_the_session_says(spark, tmp_path):
+    import pyarrow.parquet as pq
+
+    from mrrflow.sources.tables import write_partitioned
+
+    setting = "spark.sql.parquet.outputTimestampType"
+    before = spark.conf.get(setting)
+    rows = spark.sql("SELECT DATE'2026-01-01' AS date, concat('c', id) AS customer_id, timestamp_seconds(id) AS updated_at FROM range(50)")
+    stored = write_partitioned(rows, str(tmp_path / "days"), "date", ["customer_id"])
+    files = [pq.ParquetFile(f).schema for f in (tmp_path / "days").glob("date=*/*.parquet")]
+    assert files and {s.column(1).physical_type for s in files} == {"INT64"}
+    assert spark.conf.get(setting) == before
+    assert stored.select(rows.columns).exceptAll(rows).isEmpty() and stored.count() == 50
