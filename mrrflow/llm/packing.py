@@ -20,7 +20,9 @@ empty result.
 
 from __future__ import annotations
 
+import json
 import os
+import string
 from collections import Counter
 from collections.abc import Iterator
 
@@ -47,6 +49,13 @@ NOT_SPACE = "\x1c\x1d\x1e\x1f"
 # Stands between words that are asked for together.
 MARK = "|"
 
+# Normalization steps that change no lower-case word of letters up to U+00FF.
+SPARING_STEPS = (
+    {"type": "NFC"},
+    {"type": "Lowercase"},
+    {"type": "Replace", "pattern": {"Regex": "\\s+"}, "content": " "},
+)
+
 _encoders: dict[str, WordEncoder] = {}
 
 
@@ -54,6 +63,11 @@ def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def is_plain(text: str) -> bool:
+    """Whether ``text`` is in lower case and has no letter beyond U+00FF."""
+    return text == text.lower() and (text.isascii() or max(text) <= "\xff")
+
+
 class WordEncoder:
     """Token ids of whole texts, as little-endian 32-bit bytes, from ids remembered per word.
 
@@ -62,7 +76,12 @@ class WordEncoder:
     """
 
     def __init__(self, definition: str):
-        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer = self.for_plain = Tokenizer.from_str(definition)
+        parts = json.loads(definition)
+        steps = parts.get("normalizer") or {}
+        if all(step in SPARING_STEPS for step in steps.get("normalizers", [steps])):
+            # Normalizing takes a third of the tokenizer's time.
+            self.for_plain = Tokenizer.from_str(json.dumps({**parts, "normalizer": None}))
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
@@ -84,7 +103,8 @@ class WordEncoder:
         return text.lower().split()
 
     def _ask(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False) if texts else []
+        tokenizer = self.for_plain if all(map(is_plain, texts)) else self.tokenizer
+        found = tokenizer.encode_batch_fast(texts, add_special_tokens=False) if texts else []
         return [np.array(e.ids, "<u4").tobytes() for e in found]
 
     def _ask_words(self, words: list[str]) -> list[bytes]:
@@ -107,15 +127,18 @@ class WordEncoder:
             self.known.clear()
         known = self.known
         new = [w for w in words if w not in known]
-        # A comma or full stop after a letter is a token of its own.
-        ended = [w for w in new if w[-1] in ",." and w[-2:-1].isalpha()]
-        needed = {w for w in new if not (w[-1] in ",." and w[-2:-1].isalpha())} | {w[:-1] for w in ended} | {",", "."}
-        asked = [w for w in needed if w not in known]
-        marked = [w for w in asked if MARK in w]
-        plain = [w for w in asked if MARK not in w]
+        # Punctuation that follows the last letter is tokenized apart from it.
+        stems = {w: w.rstrip(string.punctuation) for w in new if w[-1] in string.punctuation}
+        stems = {w: stem for w, stem in stems.items() if stem[-1:].isalpha()}
+        needed = {w for w in new if w not in stems} | {part for w, stem in stems.items() for part in (stem, w[len(stem) :])}
+        marked, plain, others = [], [], []
+        for w in needed:
+            if w not in known:
+                (marked if MARK in w else plain if is_plain(w) else others).append(w)
         known.update(zip(marked, self._ask(marked)))
         known.update(zip(plain, self._ask_words(plain)))
-        known.update((w, known[w[:-1]] + known[w[-1]]) for w in ended)
+        known.update(zip(others, self._ask_words(others)))
+        known.update((w, known[stem] + known[w[len(stem) :]]) for w, stem in stems.items())
 
 
 def encoder(definition: str) -> WordEncoder:

@@ -45,6 +45,17 @@ def test_new_words_are_asked_for_together_with_the_ids_each_has_alone():
     assert len(asked) < 20
 
 
+def test_plain_words_skip_normalization_and_closing_punctuation():
+    with open(packing.tokenizer_file(), encoding="utf-8") as file:
+        encoder = packing.WordEncoder(file.read())
+    # Made-up words with accents, capitals and punctuation at either end.
+    text = "été, L'ÉTÉ! (l'été) dogs' don't... 12% a1!! ß? «oui», x²!"
+    alone = encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    assert encoder.for_plain.normalizer is None and encoder.tokenizer.normalizer is not None
+    assert np.frombuffer(encoder.encode([text])[0], "<u4").tolist() == alone
+    assert "été" in encoder.known and "dogs" in encoder.known
+
+
 def test_sequences_are_gapless_and_hold_every_piece(docs):
     pieces = packing.cut_documents(docs)
     packed = packing.pack(pieces)
