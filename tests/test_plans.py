@@ -86,6 +86,13 @@ def test_purchase_lookback_join_is_keyed_by_customer_and_day(build):
     assert "_day" in plan
 
 
+def test_lookback_days_are_not_sent_to_every_task(build):
+    from mrrflow.operators import attribution as attr
+
+    plan = _plan(attr.purchase_touch_candidates(build.first_purchases, build.hits, 30))
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
 def test_refresh_merge_reads_only_the_window_days(spark, build, tmp_path):
     import datetime as dt
 
